@@ -1,6 +1,6 @@
 """Column expressions used by the trip jobs; all are built-in Spark expressions."""
 
-from faregrid.functions.numeric import exact_decimal, exact_mean, floor_div, round_half_up
+from faregrid.functions.numeric import exact_decimal, exact_mean, floor_div, long_floor_div, round_half_up
 from faregrid.functions.time import (
     HOUR_BANDS,
     as_utc_instant,
@@ -25,6 +25,7 @@ __all__ = [
     "exact_decimal",
     "exact_mean",
     "floor_div",
+    "long_floor_div",
     "hour_of_day",
     "month_start",
     "round_half_up",

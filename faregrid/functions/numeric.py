@@ -10,7 +10,7 @@ binary value rounded half away from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,52 +26,127 @@ def floor_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
-def _pow2_decimal(k: Column) -> Column:
-    """``2**k`` as an exact ``decimal(38,0)`` for ``0 <= k <= 124``."""
-    # Powers of two up to 2**62 are exact as doubles and as longs.
-    low = F.pow(F.lit(2.0), F.least(k, F.lit(62))).cast("bigint")
-    high = F.pow(F.lit(2.0), F.greatest(k - 62, F.lit(0))).cast("bigint")
-    return low.cast("decimal(38,0)") * high.cast("decimal(38,0)")
+_SPLITTER = 134217729.0  # 2**27 + 1, Dekker's split of a double into two 26-bit halves
+
+
+def _split(v: Column) -> tuple[Column, Column]:
+    t = v * F.lit(_SPLITTER)
+    high = t - (t - v)
+    return high, v - high
+
+
+def _split_const(c: float) -> tuple[float, float]:
+    t = c * _SPLITTER
+    high = t - (t - c)
+    return high, c - high
 
 
 def exact_decimal(col: Column | str, precision: int, scale: int) -> Column:
     """Round a double to ``decimal(precision, scale)`` exactly, half away from zero.
 
+    Column form of :func:`with_exact_decimals`, for use on a few values; on
+    whole tables prefer :func:`with_exact_decimals`, which computes the
+    shared intermediate terms once.
+    """
+    if precision > 18:
+        raise ValueError("exact_decimal supports precision up to 18")
+    x = F.col(col) if isinstance(col, str) else col
+    dec = f"decimal({precision},{scale})"
+    c = float(10**scale)
+    c_high, c_low = _split_const(c)
+    a = F.abs(F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x))
+    whole = F.floor(a)
+    frac = a - whole
+    hi = frac * F.lit(c)
+    f_high, f_low = _split(frac)
+    lo = ((f_high * F.lit(c_high) - hi) + f_high * F.lit(c_low) + f_low * F.lit(c_high)) + f_low * F.lit(c_low)
+    base = F.floor(hi)
+    up = ((hi - base) - F.lit(0.5)) + lo >= F.lit(0.0)
+    units = whole * F.lit(10**scale) + base + F.when(up, 1).otherwise(0)
+    return _finish_units(x, a, units, precision, scale).cast(dec)
+
+
+def _finish_units(x: Column, a: Column, units: Column, precision: int, scale: int) -> Column:
+    dec = f"decimal({precision},{scale})"
+    signed = F.when(x < 0, -units).otherwise(units)
+    value = (signed.cast("decimal(18,0)") * F.lit(10 ** (-scale)).cast(f"decimal({scale + 1},{scale})")).cast(dec)
+    limit = 10.0 ** (precision - scale)
+    return F.when(
+        a >= F.lit(limit),
+        F.raise_error(F.concat(F.lit(f"value out of range for {dec}: "), x.cast("string"))).cast(dec),
+    ).otherwise(value)
+
+
+def with_exact_decimals(df: DataFrame, specs: list[tuple[str, str, int, int]]) -> DataFrame:
+    """Add exactly rounded decimal columns: ``(source, target, precision, scale)`` each.
+
     NULL stays NULL and NaN becomes NULL.  A value whose magnitude reaches
     ``10**(precision - scale)`` (or an infinity) raises an error instead of
     producing a wrong number.
+
+    With ``a = |x| = i + f`` (``i`` its integer part), ``a * 10**scale`` is
+    ``i * 10**scale`` (exact in a long) plus ``f * 10**scale``, whose exact
+    value Dekker's product gives as ``hi + lo``; the sign of
+    ``(hi - floor(hi) - 0.5) + lo`` then decides the half without rounding
+    error.  The terms are computed in successive projections: each is
+    referenced several times, so Catalyst keeps the projections apart and
+    whole-stage codegen computes every term once, in double and long
+    arithmetic.
     """
-    x = F.col(col) if isinstance(col, str) else col
-    limit = 10.0 ** (precision - scale)
-    a = F.abs(x)
-    # Values below half a unit in the last place round to zero; skipping them
-    # also keeps the exponent range bounded.
-    tiny = a < F.lit(0.5 * 10.0 ** (-scale))
-    # One below the binary exponent, so that a*2**shift is an integer even
-    # when log2 misjudges an exact power of two.
-    e0 = F.floor(F.log2(F.when(tiny, F.lit(1.0)).otherwise(a))).cast("int")
-    shift = F.lit(53) - e0  # a * 2**shift is an integer below 2**55
-    mantissa = (a * F.pow(F.lit(2.0), shift)).cast("bigint")
-    k = shift - F.lit(scale)  # value * 10**scale = mantissa * 5**scale / 2**k
-    numerator = mantissa.cast("decimal(38,0)") * F.lit(5**scale).cast("decimal(38,0)")
-    units = floor_div(F.lit(2) * numerator + _pow2_decimal(k), _pow2_decimal(k + 1)).cast("bigint")
-    signed = F.when(x < 0, -units).otherwise(units)
-    value = (signed.cast("decimal(20,0)") * F.lit(10 ** (-scale)).cast(f"decimal({scale + 1},{scale})"))
-    value = value.cast(f"decimal({precision},{scale})")
-    return (
-        F.when(x.isNull() | F.isnan(x), F.lit(None).cast(f"decimal({precision},{scale})"))
-        .when(
-            a >= F.lit(limit),
-            F.raise_error(
-                F.concat(
-                    F.lit(f"value out of range for decimal({precision},{scale}): "),
-                    x.cast("string"),
-                )
-            ).cast(f"decimal({precision},{scale})"),
-        )
-        .when(tiny, F.lit(0).cast(f"decimal({precision},{scale})"))
-        .otherwise(value)
+    for _, _, precision, _ in specs:
+        if precision > 18:
+            raise ValueError("with_exact_decimals supports precision up to 18")
+    keep = [F.col(f"`{c}`") for c in df.columns]
+
+    def p(i: int, name: str) -> str:
+        return f"__xd{i}_{name}"
+
+    def stage(cols_for) -> None:
+        nonlocal df
+        extra = []
+        for i, spec in enumerate(specs):
+            extra.extend(cols_for(i, spec))
+        df = df.select(*[F.col(f"`{c}`") for c in df.columns], *extra)
+
+    def col(i, name):
+        return F.col(p(i, name))
+
+    stage(lambda i, s: [F.abs(F.when(F.isnan(s[0]), F.lit(None).cast("double")).otherwise(F.col(s[0]))).alias(p(i, "a"))])
+    stage(lambda i, s: [F.floor(col(i, "a")).alias(p(i, "w")), (col(i, "a") - F.floor(col(i, "a"))).alias(p(i, "f"))])
+    stage(
+        lambda i, s: [
+            (col(i, "f") * F.lit(_SPLITTER)).alias(p(i, "t")),
+            (col(i, "f") * F.lit(float(10 ** s[3]))).alias(p(i, "hi")),
+        ]
     )
+    stage(lambda i, s: [(col(i, "t") - (col(i, "t") - col(i, "f"))).alias(p(i, "fh"))])
+    stage(lambda i, s: [(col(i, "f") - col(i, "fh")).alias(p(i, "fl"))])
+
+    def lo_terms(i, s):
+        ch, cl = _split_const(float(10 ** s[3]))
+        fh, fl, hi = col(i, "fh"), col(i, "fl"), col(i, "hi")
+        lo = ((fh * F.lit(ch) - hi) + fh * F.lit(cl) + fl * F.lit(ch)) + fl * F.lit(cl)
+        return [lo.alias(p(i, "lo")), F.floor(hi).alias(p(i, "base"))]
+
+    stage(lo_terms)
+
+    def units(i, s):
+        up = ((col(i, "hi") - col(i, "base")) - F.lit(0.5)) + col(i, "lo") >= F.lit(0.0)
+        u = col(i, "w") * F.lit(10 ** s[3]) + col(i, "base") + F.when(up, 1).otherwise(0)
+        return [u.alias(p(i, "u"))]
+
+    stage(units)
+    out = [
+        _finish_units(F.col(s[0]), col(i, "a"), col(i, "u"), s[2], s[3]).alias(s[1]) for i, s in enumerate(specs)
+    ]
+    targets = {s[1] for s in specs}
+    return df.select(*[k for k, c in zip(keep, df.columns) if c not in targets], *out)
+
+
+def long_floor_div(a: Column, b: int) -> Column:
+    """Exact ``floor(a / b)`` for a long ``a`` with ``|a| < 2**53`` and a positive constant ``b``."""
+    a = a.cast("bigint")
+    return ((a - F.pmod(a, F.lit(b).cast("bigint"))) / F.lit(b)).cast("bigint")
 
 
 def unscaled(col: Column, scale: int) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faregrid.functions.numeric import floor_div
+from faregrid.functions.numeric import long_floor_div
 
 _EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -39,16 +39,15 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     Returns ``decimal(12,2)``; NULL when either time is NULL.  Computed in
     integers: hundredths = round(micros / 600000).
     """
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("decimal(38,0)")
-    step = F.lit(600000).cast("decimal(38,0)")
-    hundredths = floor_div(F.lit(2) * F.abs(micros) + step, F.lit(2) * step)
+    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    hundredths = long_floor_div(F.lit(2) * F.abs(micros) + F.lit(600000), 1200000)
     signed = F.when(micros < 0, -hundredths).otherwise(hundredths)
-    return (signed * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(12,2)")
+    return (signed.cast("decimal(18,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(12,2)")
 
 
 def whole_epoch_seconds(ts: Column | str) -> Column:
     """Epoch seconds of a wall-clock time, the fraction cut off (floored)."""
-    return F.floor(epoch_micros(ts) / F.lit(1000000)).cast("bigint")
+    return long_floor_div(epoch_micros(ts), 1000000)
 
 
 def duration_whole_seconds(start: Column | str, end: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.functions import duration_minutes, duration_whole_seconds, time_of_day, zone_assignment
-from faregrid.operators.projections import exact_columns, float_columns
+from faregrid.operators.projections import exact_columns, float_columns, with_exact_measures
 from faregrid.operators.rules import Rule, canonical_rules, filter_rules, float_rules
 
 
@@ -37,7 +37,8 @@ def clean_exact(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
 
     Repeated rows and unknown vendor or rate codes are kept.
     """
-    return filter_rules(raw, rules or canonical_rules()).select(*exact_silver_columns())
+    kept = filter_rules(raw, rules or canonical_rules())
+    return with_exact_measures(kept).select(*exact_silver_columns())
 
 
 def clean_float(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:

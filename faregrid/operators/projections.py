@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.functions import as_utc_instant, exact_decimal
+from faregrid.functions import as_utc_instant
+from faregrid.functions.numeric import with_exact_decimals
 from faregrid.schemas import SILVER_COLUMNS, ZONE_COLUMNS
 
 
@@ -13,20 +14,42 @@ def _int(name: str) -> Column:
     return F.col(name).cast("int")
 
 
+# Raw doubles stored as exact decimals: (column, precision, scale).
+EXACT_DECIMALS = [
+    ("trip_distance", 18, 6),
+    ("total_amount", 18, 6),
+    ("tip_amount", 18, 6),
+    ("pickup_longitude", 16, 13),
+    ("pickup_latitude", 16, 13),
+]
+
+
+def _exact(name: str) -> Column:
+    return F.col(f"__exact_{name}")
+
+
+def with_exact_measures(raw: DataFrame) -> DataFrame:
+    """Raw rows plus ``__exact_<column>`` decimals for the measures and coordinates."""
+    return with_exact_decimals(raw, [(c, f"__exact_{c}", p, s) for c, p, s in EXACT_DECIMALS])
+
+
 def exact_columns() -> list[Column]:
-    """The 11 used raw columns with canonical types: ints, zone-less times, exact decimals."""
+    """The 11 used raw columns with canonical types: ints, zone-less times, exact decimals.
+
+    The decimal columns read the ``__exact_`` columns of :func:`with_exact_measures`.
+    """
     return [
         _int("VendorID").alias("vendorid"),
         _int("RateCodeID").alias("ratecodeid"),
         F.col("tpep_pickup_datetime").cast("timestamp_ntz").alias("tpep_pickup_datetime"),
         F.col("tpep_dropoff_datetime").cast("timestamp_ntz").alias("tpep_dropoff_datetime"),
         _int("passenger_count").alias("passenger_count"),
-        exact_decimal("trip_distance", 18, 6).alias("trip_distance"),
-        exact_decimal("total_amount", 18, 6).alias("total_amount"),
-        exact_decimal("tip_amount", 18, 6).alias("tip_amount"),
+        _exact("trip_distance").alias("trip_distance"),
+        _exact("total_amount").alias("total_amount"),
+        _exact("tip_amount").alias("tip_amount"),
         _int("payment_type").alias("payment_type"),
-        exact_decimal("pickup_longitude", 16, 13).alias("pickup_longitude"),
-        exact_decimal("pickup_latitude", 16, 13).alias("pickup_latitude"),
+        _exact("pickup_longitude").alias("pickup_longitude"),
+        _exact("pickup_latitude").alias("pickup_latitude"),
     ]
 
 
@@ -48,7 +71,7 @@ def float_columns() -> list[Column]:
 
 
 def project_exact(raw: DataFrame) -> DataFrame:
-    return raw.select(*exact_columns())
+    return with_exact_measures(raw).select(*exact_columns())
 
 
 def project_float(raw: DataFrame) -> DataFrame:
