@@ -96,51 +96,38 @@ def with_exact_decimals(df: DataFrame, specs: list[tuple[str, str, int, int]]) -
     for _, _, precision, _ in specs:
         if precision > 18:
             raise ValueError("with_exact_decimals supports precision up to 18")
-    keep = [F.col(f"`{c}`") for c in df.columns]
 
-    def p(i: int, name: str) -> str:
+    def n(i: int, name: str) -> str:
         return f"__xd{i}_{name}"
 
-    def stage(cols_for) -> None:
-        nonlocal df
-        extra = []
-        for i, spec in enumerate(specs):
-            extra.extend(cols_for(i, spec))
-        df = df.select(*[F.col(f"`{c}`") for c in df.columns], *extra)
-
-    def col(i, name):
-        return F.col(p(i, name))
-
-    stage(lambda i, s: [F.abs(F.when(F.isnan(s[0]), F.lit(None).cast("double")).otherwise(F.col(s[0]))).alias(p(i, "a"))])
-    stage(lambda i, s: [F.floor(col(i, "a")).alias(p(i, "w")), (col(i, "a") - F.floor(col(i, "a"))).alias(p(i, "f"))])
-    stage(
-        lambda i, s: [
-            (col(i, "f") * F.lit(_SPLITTER)).alias(p(i, "t")),
-            (col(i, "f") * F.lit(float(10 ** s[3]))).alias(p(i, "hi")),
-        ]
-    )
-    stage(lambda i, s: [(col(i, "t") - (col(i, "t") - col(i, "f"))).alias(p(i, "fh"))])
-    stage(lambda i, s: [(col(i, "f") - col(i, "fh")).alias(p(i, "fl"))])
-
-    def lo_terms(i, s):
-        ch, cl = _split_const(float(10 ** s[3]))
-        fh, fl, hi = col(i, "fh"), col(i, "fl"), col(i, "hi")
-        lo = ((fh * F.lit(ch) - hi) + fh * F.lit(cl) + fl * F.lit(ch)) + fl * F.lit(cl)
-        return [lo.alias(p(i, "lo")), F.floor(hi).alias(p(i, "base"))]
-
-    stage(lo_terms)
-
-    def units(i, s):
-        up = ((col(i, "hi") - col(i, "base")) - F.lit(0.5)) + col(i, "lo") >= F.lit(0.0)
-        u = col(i, "w") * F.lit(10 ** s[3]) + col(i, "base") + F.when(up, 1).otherwise(0)
-        return [u.alias(p(i, "u"))]
-
-    stage(units)
-    out = [
-        _finish_units(F.col(s[0]), col(i, "a"), col(i, "u"), s[2], s[3]).alias(s[1]) for i, s in enumerate(specs)
-    ]
-    targets = {s[1] for s in specs}
-    return df.select(*[k for k, c in zip(keep, df.columns) if c not in targets], *out)
+    stages: list[dict[str, str]] = [{} for _ in range(8)]
+    for i, (src, target, precision, scale) in enumerate(specs):
+        src_q = f"`{src}`"
+        c = float(10**scale)
+        ch, cl = _split_const(c)
+        dec = f"decimal({precision},{scale})"
+        stages[0][n(i, "a")] = f"abs(CASE WHEN isnan({src_q}) THEN CAST(NULL AS DOUBLE) ELSE {src_q} END)"
+        stages[1][n(i, "w")] = f"floor({n(i, 'a')})"
+        stages[1][n(i, "f")] = f"{n(i, 'a')} - floor({n(i, 'a')})"
+        stages[2][n(i, "t")] = f"{n(i, 'f')} * {_SPLITTER!r}D"
+        stages[2][n(i, "hi")] = f"{n(i, 'f')} * {c!r}D"
+        stages[3][n(i, "fh")] = f"{n(i, 't')} - ({n(i, 't')} - {n(i, 'f')})"
+        stages[4][n(i, "fl")] = f"{n(i, 'f')} - {n(i, 'fh')}"
+        fh, fl, hi = n(i, "fh"), n(i, "fl"), n(i, "hi")
+        stages[5][n(i, "lo")] = f"(({fh} * {ch!r}D - {hi}) + {fh} * {cl!r}D + {fl} * {ch!r}D) + {fl} * {cl!r}D"
+        stages[5][n(i, "base")] = f"floor({hi})"
+        up = f"(({hi} - {n(i, 'base')}) - 0.5D) + {n(i, 'lo')} >= 0.0D"
+        stages[6][n(i, "u")] = f"{n(i, 'w')} * {10**scale}L + {n(i, 'base')} + CASE WHEN {up} THEN 1L ELSE 0L END"
+        signed = f"CASE WHEN {src_q} < 0 THEN -{n(i, 'u')} ELSE {n(i, 'u')} END"
+        value = f"CAST(CAST({signed} AS DECIMAL(18,0)) * CAST(1E-{scale} AS DECIMAL({scale + 1},{scale})) AS {dec})"
+        limit = f"{10.0 ** (precision - scale)!r}D"
+        stages[7][target] = (
+            f"CASE WHEN {n(i, 'a')} >= {limit} THEN CAST(raise_error(concat("
+            f"'value out of range for {dec}: ', CAST({src_q} AS STRING))) AS {dec}) ELSE {value} END"
+        )
+    for stage in stages:
+        df = df.withColumns({name: F.expr(sql) for name, sql in stage.items()})
+    return df.drop(*[name for stage in stages[:-1] for name in stage])
 
 
 def long_floor_div(a: Column, b: int) -> Column:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from faregrid.functions.numeric import long_floor_div
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Pickup-hour bands: (label, first hour, last hour); any other hour, and a
 # NULL time, is "night".
@@ -28,9 +31,20 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), with no zone applied.
+
+    Subtracting zone-less timestamps gives a day-time interval computed on the
+    wall clocks; ``timestampdiff`` instead resolves the times in the session
+    zone and is off by an hour for times in a daylight-saving gap.
+    """
+    seconds = (end - start).cast("decimal(18,6)")
+    return (seconds * F.lit(1000000)).cast("bigint")
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock time, with no zone applied."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _c(ts))
+    return micros_between(_epoch_ntz(), _c(ts))
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
@@ -39,7 +53,7 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     Returns ``decimal(12,2)``; NULL when either time is NULL.  Computed in
     integers: hundredths = round(micros / 600000).
     """
-    micros = F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    micros = micros_between(_c(start), _c(end))
     hundredths = long_floor_div(F.lit(2) * F.abs(micros) + F.lit(600000), 1200000)
     signed = F.when(micros < 0, -hundredths).otherwise(hundredths)
     return (signed.cast("decimal(18,0)") * F.lit(0.01).cast("decimal(3,2)")).cast("decimal(12,2)")
