@@ -145,7 +145,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # code exists once rather than once per column.
     fields = F.split(_strip_cr(F.col("line")), FIELD_SPLIT, -1)
     body = body.withColumn("__fields", F.transform(fields, _clean_field))
-    body = body.withColumns({f"__raw_{c}": F.element_at("__fields", F.col(f"__pos_{c}")) for c in RAW_COLUMNS})
+    body = body.withColumns({f"__raw_{c}": F.try_element_at("__fields", F.col(f"__pos_{c}")) for c in RAW_COLUMNS})
     body = body.withColumns({c: _parse(F.col(f"__raw_{c}"), t) for c, t in RAW_FIELDS})
     accepted = F.coalesce(F.col("__header_ok"), F.lit(False)) & (F.size("__fields") == len(RAW_COLUMNS))
     for c in RAW_COLUMNS:
