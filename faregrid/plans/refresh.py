@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from faregrid.operators.marts import mart_monthly_summary, mart_payment_breakdow
 from faregrid.operators.projections import dimension_copy, fact_projection
 from faregrid.operators.quality import REPORT_SCHEMA, standard_checks
 from faregrid.sources.catalog import Warehouse
-from faregrid.sources.seeds import SEED_TABLES, seed_load
+from faregrid.sources.seeds import SEED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,24 @@ class RefreshStopped(Exception):
     """Raised by a progress hook to stop a run part-way."""
 
 
+def _together(*steps: Callable[[], None]) -> list[BaseException | None]:
+    """Run independent steps as concurrent Spark jobs; returns each step's error or None.
+
+    Small tables leave most task slots idle, so independent writes and
+    checks are submitted together and Spark schedules their tasks side by
+    side.
+    """
+    def guarded(step):
+        try:
+            step()
+            return None
+        except BaseException as exc:  # reported to the caller, which decides
+            return exc
+
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        return list(pool.map(guarded, steps))
+
+
 @dataclass
 class RefreshResult:
     tables: list[tuple[str, str, int]] = field(default_factory=list)
@@ -110,33 +129,41 @@ class FullRefresh:
         self._written("raw", "taxi_trips")
         raw = self.wh.read("raw", "taxi_trips")
 
-        try:
-            self.wh.write(clean_exact(raw), "silver", "stg_trips")
-        except RefreshStopped:
-            raise
-        except Exception as exc:  # a failed canonical build stops the run
+        exact_error, float_error = _together(
+            lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"),
+            lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"),
+        )
+        for error in (exact_error, float_error):
+            if isinstance(error, RefreshStopped):
+                raise error
+        if exact_error is not None:  # a failed canonical build stops the run
             r.verdict = "failed: silver.stg_trips did not build"
-            r.notes.append(repr(exc))
+            r.notes.append(repr(exact_error))
             self._skip_checks(["silver", "gold", "mart"])
             return r
         self._written("silver", "stg_trips")
-
-        try:
-            self.wh.write(clean_float(raw), "silver", "stg_trips_spark")
+        if float_error is None:
             self._written("silver", "stg_trips_spark")
-        except RefreshStopped:
-            raise
-        except Exception as exc:  # reported, not blocking
-            r.notes.append(f"silver.stg_trips_spark failed: {exc!r}")
+        else:  # reported, not blocking
+            r.notes.append(f"silver.stg_trips_spark failed: {float_error!r}")
 
         stg = self.wh.read("silver", "stg_trips")
-        silver_rows = self._run_checks("silver", {"stg_trips": stg})
+        silver_rows: list[tuple] = []
+
+        def silver_checks() -> None:
+            silver_rows.extend(self._run_checks("silver", {"stg_trips": stg}))
+
+        gold_writes = [
+            (lambda seed=seed, table=table: self.wh.write(self.seeds[seed], "gold", table))
+            for seed, table in SEED_TABLES.items()
+        ]
+        errors = _together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips"), *gold_writes)
+        self._raise_first(errors)
         if any(row[6] is False for row in silver_rows):
             r.notes.append("silver checks failed (advisory)")
-
-        for seed, table in SEED_TABLES.items():
-            self._write(self.seeds[seed], "gold", table)
-        self._write(fact_projection(stg), "gold", "fct_trips")
+        for table in SEED_TABLES.values():
+            self._written("gold", table)
+        self._written("gold", "fct_trips")
         self._write(dimension_copy(self.wh.read("gold", "taxi_zones")), "gold", "dim_locations")
 
         gold = {
@@ -152,16 +179,26 @@ class FullRefresh:
             return r
 
         fact = gold["fct_trips"]
-        self._write(
-            mart_monthly_summary(fact, gold["dim_vendor"], gold["dim_rate"]), "mart", "mart_monthly_summary"
-        )
-        self._write(mart_payment_breakdown(fact, self.wh.read("gold", "payment_types")), "mart", "mart_payment_breakdown")
-        self._write(mart_top_zones(fact, gold["dim_locations"]), "mart", "mart_top_zones")
+        builds = {
+            "mart_monthly_summary": lambda: mart_monthly_summary(fact, gold["dim_vendor"], gold["dim_rate"]),
+            "mart_payment_breakdown": lambda: mart_payment_breakdown(fact, self.wh.read("gold", "payment_types")),
+            "mart_top_zones": lambda: mart_top_zones(fact, gold["dim_locations"]),
+        }
+        errors = _together(*[(lambda n=n, b=b: self.wh.write(b(), "mart", n)) for n, b in builds.items()])
+        self._raise_first(errors)
+        for name in builds:
+            self._written("mart", name)
         marts = {n: self.wh.read("mart", n) for n in ("mart_monthly_summary", "mart_payment_breakdown", "mart_top_zones")}
         mart_rows = self._run_checks("mart", marts)
         r.verdict = "passed" if all(row[6] for row in mart_rows) else "failed: mart checks failed"
         return r
 
+    @staticmethod
+    def _raise_first(errors: list[BaseException | None]) -> None:
+        for error in errors:
+            if error is not None:
+                raise error
+
     def _skip_checks(self, layers: list[str]) -> None:
         for layer in layers:
             tables = {t: None for t in self.suites[layer].tables()}
