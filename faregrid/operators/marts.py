@@ -133,3 +133,38 @@ def mart_top_zones(fact: DataFrame, zones: DataFrame, k: int = TOP_ZONES_K) -> D
     over the small grouped result, never a global window.
     """
     return finish_zones(zone_partials(fact, zones), k)
+
+
+# All three marts from one pass ----------------------------------------------
+
+CUBE_KEYS = ["ride_month", "vendorid", "ratecodeid", "payment_type", "pickup_location_id"]
+CUBE_MEASURES = ["trip_duration_minutes", "total_amount", "trip_distance", "tip_amount"]
+
+
+def trip_cube(fact: DataFrame) -> DataFrame:
+    """Partial aggregates of the fact per month and code combination, in one pass.
+
+    Months x vendor, rate, payment and zone codes are few, so this table is
+    small however many trips there are.  Each mart is then a relabel and
+    regroup of it: labels join onto codes (a key listed twice in a lookup
+    repeats the partial row, as it would repeat each trip) and sums of sums
+    stay exact.
+    """
+    keyed = fact.withColumn("ride_month", month_start("tpep_pickup_datetime"))
+    return keyed.groupBy(*CUBE_KEYS).agg(*_partial_aggs(CUBE_MEASURES))
+
+
+def marts_from_cube(
+    cube: DataFrame, vendors: DataFrame, rates: DataFrame, payments: DataFrame, zones: DataFrame, k: int = TOP_ZONES_K
+) -> dict[str, DataFrame]:
+    """The three marts from a :func:`trip_cube`, without another pass over the fact."""
+    monthly = merge_partials(join_vendor_rate(cube, vendors, rates), MONTHLY_KEYS, MONTHLY_MEASURES)
+    payment = merge_partials(join_payment(cube, payments), PAYMENT_KEYS, PAYMENT_MEASURES)
+    zone = merge_partials(join_location(cube, zones), ZONE_KEYS, ZONE_MEASURES)
+    return {
+        "mart_monthly_summary": finish_monthly(monthly).orderBy(
+            F.asc_nulls_last("ride_month"), F.asc_nulls_last("vendor_name"), F.asc_nulls_last("rate_description")
+        ),
+        "mart_payment_breakdown": finish_payment(payment).orderBy(F.desc("trip_count"), F.asc_nulls_last("payment_method")),
+        "mart_top_zones": finish_zones(zone, k),
+    }

@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from faregrid.operators.cleaning import clean_exact, clean_float
-from faregrid.operators.marts import mart_monthly_summary, mart_payment_breakdown, mart_top_zones
+from faregrid.operators.marts import marts_from_cube, trip_cube
 from faregrid.operators.projections import dimension_copy, fact_projection
 from faregrid.operators.quality import REPORT_SCHEMA, standard_checks
+from faregrid.session import ensure_checkpoint_dir
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.seeds import SEED_TABLES
 
@@ -178,12 +179,14 @@ class FullRefresh:
             self._skip_checks(["mart"])
             return r
 
-        fact = gold["fct_trips"]
-        builds = {
-            "mart_monthly_summary": lambda: mart_monthly_summary(fact, gold["dim_vendor"], gold["dim_rate"]),
-            "mart_payment_breakdown": lambda: mart_payment_breakdown(fact, self.wh.read("gold", "payment_types")),
-            "mart_top_zones": lambda: mart_top_zones(fact, gold["dim_locations"]),
-        }
+        # One pass over the fact feeds all three marts: its small partial
+        # aggregate is checkpointed once and each mart regroups it.
+        ensure_checkpoint_dir(self.spark)
+        cube = trip_cube(gold["fct_trips"]).checkpoint(eager=True)
+        built = marts_from_cube(
+            cube, gold["dim_vendor"], gold["dim_rate"], self.wh.read("gold", "payment_types"), gold["dim_locations"]
+        )
+        builds = {name: (lambda df=df: df) for name, df in built.items()}
         errors = _together(*[(lambda n=n, b=b: self.wh.write(b(), "mart", n)) for n, b in builds.items()])
         self._raise_first(errors)
         for name in builds:

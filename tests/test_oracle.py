@@ -53,3 +53,24 @@ def test_job_matches_sql(spark, job, statement, folder_name, request):
     folder = request.getfixturevalue("sf001" if folder_name == "sf0.01" else "odd")
     rows = job(spark, folder).collect()
     assert_same_rows(rows, duck_rows(folder, statement), job.__name__)
+
+
+def test_marts_from_one_cube_match_sql(spark, sf001):
+    from faregrid.operators.cleaning import clean_exact
+    from faregrid.operators.marts import marts_from_cube, trip_cube
+    from faregrid.sources.tables import lookups, raw_trips
+
+    lk = lookups(spark, sf001)
+    built = marts_from_cube(
+        trip_cube(clean_exact(raw_trips(spark, sf001))),
+        lk["vendor_lookup"],
+        lk["rate_lookup"],
+        lk["payment_lookup"],
+        lk["zone_lookup"],
+    )
+    for name, statement in [
+        ("mart_monthly_summary", sql.MONTHLY_SUMMARY_SQL),
+        ("mart_payment_breakdown", sql.PAYMENT_BREAKDOWN_SQL),
+        ("mart_top_zones", sql.TOP_ZONES_SQL),
+    ]:
+        assert_same_rows(built[name].collect(), duck_rows(sf001, statement), name)
