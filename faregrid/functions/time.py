@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from faregrid.functions.numeric import long_floor_div
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 # Pickup-hour bands: (label, first hour, last hour); any other hour, and a
 # NULL time, is "night".
 HOUR_BANDS: list[tuple[str, int, int]] = [
@@ -31,20 +27,28 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), with no zone applied.
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, with no zone applied.
 
-    Subtracting zone-less timestamps gives a day-time interval computed on the
-    wall clocks; ``timestampdiff`` instead resolves the times in the session
-    zone and is off by an hour for times in a daylight-saving gap.
+    Built from the wall-clock parts (day number, hour, minute, seconds with
+    their microseconds), all read from the ``timestamp_ntz`` without a zone;
+    ``timestampdiff`` would instead resolve the times in the session zone and
+    be an hour off inside a daylight-saving gap.  Long arithmetic only.
     """
-    seconds = (end - start).cast("decimal(18,6)")
-    return (seconds * F.lit(1000000)).cast("bigint")
+    t = _c(ts)
+    seconds = F.date_part(F.lit("SECOND"), t)  # decimal(8,6): seconds with microseconds
+    second_micros = F.round(seconds.cast("double") * F.lit(1e6)).cast("bigint")
+    return (
+        F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + second_micros
+    )
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock time, with no zone applied."""
-    return micros_between(_epoch_ntz(), _c(ts))
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (both ``timestamp_ntz``), on the wall clocks."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def duration_minutes(start: Column | str, end: Column | str) -> Column:
