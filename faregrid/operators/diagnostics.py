@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregrid.functions import duration_minutes, duration_whole_seconds
 from faregrid.operators.cleaning import with_pass_flags
 from faregrid.operators.rules import Rule, all_pass, canonical_rules, failed_rule_names
-from faregrid.schemas import RAW_COLUMNS
+from faregrid.schemas import RAW_COLUMNS, RAW_FIELDS
 
 
 def rejected_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -36,10 +37,27 @@ def rule_rejection_counts(raw: DataFrame, rules: list[Rule] | None = None) -> Da
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur more than once, with their number of copies.
 
-    Grouping treats NULL as equal to NULL; the partial aggregate combines
-    copies map-side, so a heavily repeated row does not load one task.
+    Grouping all rows by all 19 columns would shuffle every distinct row in
+    full.  Instead a 64-bit hash of each row is counted first (the shuffle
+    carries only hash and count, combined map-side), the rows whose hash
+    occurs twice or more are kept by a semi join against that small set
+    (adaptive execution broadcasts it once its size is known), and only those
+    candidates are grouped by all columns, which also discards hash
+    collisions.  Grouping treats NULL as equal to NULL; a heavily repeated
+    row is combined map-side and never loads one task.
     """
-    grouped = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    columns = [F.col(f"`{c}`") for c in RAW_COLUMNS]
+    # Grouping treats -0.0 as 0.0; adding 0.0 makes the hash agree.
+    hash_inputs = [F.col(f"`{c}`") + F.lit(0.0) if isinstance(t, T.DoubleType) else F.col(f"`{c}`") for c, t in RAW_FIELDS]
+    hashed = raw.select(*columns, F.xxhash64(*hash_inputs).alias("__row_hash"))
+    repeated = (
+        hashed.groupBy("__row_hash")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") > 1)
+        .select("__row_hash")
+    )
+    candidates = hashed.join(repeated, "__row_hash", "left_semi").drop("__row_hash")
+    grouped = candidates.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.filter(F.col("copies") > 1)
 
 

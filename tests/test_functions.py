@@ -196,3 +196,22 @@ def test_cleaning_rules_on_edge_rows(spark):
     assert base.time_of_day == "morning" and base.pickup_location_id == 5
     assert base.pickup_latitude == Decimal("40.7000000000000")
     assert {r.ratecodeid for r in exact} == {1, 7}
+
+
+def test_duplicate_report_counts_exact_copies(spark):
+    from faregrid.operators.diagnostics import duplicate_trip_report
+
+    raw = raw_rows(
+        spark,
+        {},
+        {},
+        {},
+        {"tip_amount": None},
+        {"tip_amount": None},
+        {"extra": -0.0},
+        {"extra": 0.0, "VendorID": 2},
+        {"extra": -0.0, "VendorID": 2},
+        {"VendorID": 3},
+    )
+    got = {(r.VendorID, r.tip_amount, r.copies) for r in duplicate_trip_report(raw).collect()}
+    assert got == {(1, 1.0, 3), (1, None, 2), (2, 1.0, 2)}
