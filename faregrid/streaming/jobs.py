@@ -115,12 +115,18 @@ def ingest_file_stream(
     available_now: bool = True,
 ):
     """Land each new CSV file of ``watched`` once: rows to ``raw_path``, bad lines to quarantine."""
-    arrivals = spark.readStream.option("maxFilesPerTrigger", 1).text(watched).select(
-        F.col("_metadata.file_path").alias("path")
+    # One row per new file: only the path is selected, so file contents are
+    # not read by the stream itself; the batch parser reads each file once.
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", 1)
+        .load(watched)
+        .select("path")
     )
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted({r.path for r in batch.distinct().collect()})
+        paths = sorted(r.path for r in batch.collect())
         if not paths:
             return
         parsed = parse_lines(read_lines(spark, paths))
