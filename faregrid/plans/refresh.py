@@ -108,9 +108,19 @@ class FullRefresh:
     # -- helpers -----------------------------------------------------------
 
     def _written(self, layer: str, name: str) -> None:
-        n = self.wh.row_count(layer, name)
-        self.result.tables.append((layer, f"{layer}.{name}", n))
-        self.on_table(f"{layer}.{name}")
+        self._written_all([(layer, name)])
+
+    def _written_all(self, tables: list[tuple[str, str]]) -> None:
+        """Record written tables with their row counts read back (counted concurrently)."""
+        counts: dict[tuple[str, str], int] = {}
+
+        def count(layer: str, name: str) -> None:
+            counts[(layer, name)] = self.wh.row_count(layer, name)
+
+        self._raise_first(_together(*[(lambda t=t: count(*t)) for t in tables]))
+        for layer, name in tables:
+            self.result.tables.append((layer, f"{layer}.{name}", counts[(layer, name)]))
+            self.on_table(f"{layer}.{name}")
 
     def _write(self, df: DataFrame, layer: str, name: str) -> None:
         self.wh.write(df, layer, name)
@@ -162,9 +172,7 @@ class FullRefresh:
         self._raise_first(errors)
         if any(row[6] is False for row in silver_rows):
             r.notes.append("silver checks failed (advisory)")
-        for table in SEED_TABLES.values():
-            self._written("gold", table)
-        self._written("gold", "fct_trips")
+        self._written_all([("gold", table) for table in SEED_TABLES.values()] + [("gold", "fct_trips")])
         self._write(dimension_copy(self.wh.read("gold", "taxi_zones")), "gold", "dim_locations")
 
         gold = {
@@ -189,8 +197,7 @@ class FullRefresh:
         builds = {name: (lambda df=df: df) for name, df in built.items()}
         errors = _together(*[(lambda n=n, b=b: self.wh.write(b(), "mart", n)) for n, b in builds.items()])
         self._raise_first(errors)
-        for name in builds:
-            self._written("mart", name)
+        self._written_all([("mart", name) for name in builds])
         marts = {n: self.wh.read("mart", n) for n in ("mart_monthly_summary", "mart_payment_breakdown", "mart_top_zones")}
         mart_rows = self._run_checks("mart", marts)
         r.verdict = "passed" if all(row[6] for row in mart_rows) else "failed: mart checks failed"
