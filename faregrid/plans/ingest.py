@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faregrid.sources.catalog import Warehouse
-from faregrid.sources.trip_csv import parse_lines, read_lines
-from faregrid.schemas import RAW_FIELDS
+from faregrid.sources.trip_csv import parse_files
 
 log = logging.getLogger(__name__)
 
@@ -24,26 +23,18 @@ def raw_ingest(warehouse: Warehouse, path: str) -> int:
     rows.  Bad lines go to ``quarantine.bad_trip_lines`` with file and line
     number.  Returns the loaded row count, counted during the write.
     """
-    spark = warehouse.spark
-    parsed = parse_lines(read_lines(spark, path))
-    rows = parsed.filter("__accepted").select(*[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS])
+    rows, bad = parse_files(warehouse.spark, path)
     obs = Observation("raw_ingest")
-    warehouse.write(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "raw", "taxi_trips")
+    warehouse.write(rows.drop("file_name").observe(obs, F.count(F.lit(1)).alias("rows")), "raw", "taxi_trips")
     loaded = int(obs.get["rows"])
-    warehouse.write(
-        parsed.filter(~F.col("__accepted")).select("file_name", "line_no", "line"), QUARANTINE_LAYER, BAD_LINES_TABLE
-    )
+    warehouse.write(bad, QUARANTINE_LAYER, BAD_LINES_TABLE)
     log.info("raw.taxi_trips: %d rows loaded from %s", loaded, path)
     return loaded
 
 
 def quarantine_bad_lines(warehouse: Warehouse, path: str) -> DataFrame:
     """Store the unreadable lines of the files under ``path``; returns the stored table."""
-    spark = warehouse.spark
-    parsed = parse_lines(read_lines(spark, path))
-    warehouse.write(
-        parsed.filter(~F.col("__accepted")).select("file_name", "line_no", "line"), QUARANTINE_LAYER, BAD_LINES_TABLE
-    )
+    warehouse.write(parse_files(warehouse.spark, path)[1], QUARANTINE_LAYER, BAD_LINES_TABLE)
     return warehouse.read(QUARANTINE_LAYER, BAD_LINES_TABLE)
 
 

@@ -7,18 +7,21 @@ parse, so this reader works on text lines instead:
 
 1. The files are read as text, split into ordinary file blocks across tasks.
    Inside a task, lines of one block arrive in order with consecutive
-   ``monotonically_increasing_id`` values; a small per-block table (first id,
-   line count, lines in earlier blocks of the file) turns that into the
-   1-based line number.  No file is read whole by one task.
-2. Line 1 of each file is its header.  Names are matched to the 19 trip
-   columns ignoring a byte-order mark, surrounding spaces and case, giving
-   each file its own column positions (one small row per file, broadcast).
+   ``monotonically_increasing_id`` values.  No file is read whole by one task.
+2. Line 1 of each file - the first line of its first block - is its header.
+   Names are matched to the 19 trip columns ignoring a byte-order mark,
+   surrounding spaces and case, giving each file its own column positions:
+   one small row per file, broadcast when the number of files (known from
+   the file listing) is within a bound, so the lines themselves never move.
 3. Each other non-blank line is split at commas outside double quotes; a
    field loses its quotes, surrounding spaces and final carriage return, and
    an empty field is NULL.  A line is accepted when it has exactly 19 fields
    and every non-empty field is valid for its column type; everything else
    (wrong field count, text in a number, comment lines) is a bad line, kept
    with its file and line number.
+4. Line numbers are only needed for bad lines, which are few: a per-block
+   table (first id, lines in earlier blocks of the file) is joined to them
+   alone.
 """
 
 from __future__ import annotations
@@ -50,44 +53,55 @@ def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """One row per file block: first row id, lines in earlier blocks, and the file's header positions.
+# Largest number of files whose header table is broadcast to every task.
+MAX_BROADCAST_FILES = 200_000
 
-    The header is the first line of the block that starts the file.  The
-    table has one row per block, so it is small; it is joined without a
-    hint and adaptive execution broadcasts it once its real size is known.
-    """
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """One row per file block: its first row id and the number of lines in earlier blocks of the file."""
     blocks = lines.groupBy("__path", "__block").agg(
-        F.min("__id").alias("__first_id"),
-        F.count(F.lit(1)).alias("__n"),
-        F.min_by("line", "__id").alias("__first_line"),
+        F.min("__id").alias("__block_first_id"), F.count(F.lit(1)).alias("__n")
     )
     earlier = Window.partitionBy("__path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = Window.partitionBy("__path")
-    header = F.max(F.when(F.col("__block") == 0, F.col("__first_line"))).over(whole_file)
-    blocks = blocks.select(
+    return blocks.select(
         "__path",
         "__block",
-        "__first_id",
+        "__block_first_id",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
-        header.alias("__header"),
     )
-    return blocks.select("__path", "__block", "__first_id", "__before", *header_positions(F.col("__header")))
+
+
+def _numbered(target: DataFrame, lines: DataFrame) -> DataFrame:
+    """``target`` lines with their 1-based line number, from the offsets of all ``lines``."""
+    numbered = target.join(_block_offsets(lines), ["__path", "__block"])
+    line_no = (F.col("__before") + (F.col("__id") - F.col("__block_first_id")) + 1).cast("bigint")
+    return numbered.withColumn("line_no", line_no)
+
+
+def _file_heads(lines: DataFrame, n_files: int) -> DataFrame:
+    """One row per file: the id of its first line and the header's column positions.
+
+    Only first blocks are aggregated, combined map-side, so the shuffle
+    carries one partial row per file and task.
+    """
+    heads = (
+        lines.filter(F.col("__block") == 0)
+        .groupBy("__path")
+        .agg(F.min("__id").alias("__head_id"), F.min_by("line", "__id").alias("__header"))
+    )
+    heads = heads.select("__path", "__head_id", *header_positions(F.col("__header")))
+    return F.broadcast(heads) if n_files <= MAX_BROADCAST_FILES else heads
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path`` as ``(file_name, line_no, line)`` plus header positions.
+    """Every line of the files under ``path`` as ``(file_name, line_no, line)``.
 
     The line keeps its text as stored (a final carriage return included).  A
     ``file_name`` partition column (``file_name=<name>`` folders) names the
     file when present; otherwise the file's own name does.
     """
     lines = _text_lines(spark, path)
-    numbered = lines.join(_blocks(lines), ["__path", "__block"])
-    line_no = (F.col("__before") + (F.col("__id") - F.col("__first_id")) + 1).cast("bigint")
-    return numbered.select(
-        "file_name", line_no.alias("line_no"), "line", "__header_ok", *[f"__pos_{c}" for c in RAW_COLUMNS]
-    )
+    return _numbered(lines, lines).select("file_name", "line_no", "line")
 
 
 def _strip_cr(c: Column) -> Column:
@@ -137,9 +151,10 @@ def _parse(raw: Column, dtype: T.DataType) -> Column:
     return raw
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def _parse_body(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Data lines with typed columns and an ``__accepted`` flag (header and blank lines removed)."""
-    body = lines.filter(F.col("line_no") > 1)
+    body = lines.join(heads, "__path", "left")
+    body = body.filter(F.col("__head_id").isNull() | (F.col("__id") != F.col("__head_id")))
     body = body.filter(F.trim(_strip_cr(F.col("line"))) != "")
     # All fields are cleaned by one higher-order function, so the cleaning
     # code exists once rather than once per column.
@@ -153,23 +168,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return body.withColumn("__accepted", accepted)
 
 
+def parse_files(spark: SparkSession, path) -> tuple[DataFrame, DataFrame]:
+    """Parse the CSV trip files under ``path`` (a folder or a list of files).
+
+    Returns the accepted trip rows (the 19 raw columns plus ``file_name``)
+    and the bad lines ``(file_name, line_no, line)``.  Both come from the
+    same plan; only the bad lines are joined to the per-block line offsets.
+    """
+    lines = _text_lines(spark, path)
+    body = _parse_body(lines, _file_heads(lines, len(lines.inputFiles())))
+    rows = body.filter("__accepted").select(*[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS], "file_name")
+    rejected = body.filter(~F.col("__accepted")).select("__path", "__block", "__id", "file_name", "line")
+    bad = _numbered(rejected, lines).select("file_name", "line_no", "line")
+    return rows, bad
+
+
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Trip rows of every accepted data line, with the 19 raw columns and types."""
-    parsed = parse_lines(read_lines(spark, path))
-    return parsed.filter("__accepted").select(
-        *[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS]
-    )
+    return parse_files(spark, path)[0].drop("file_name")
 
 
 def bad_lines(spark: SparkSession, path: str) -> DataFrame:
     """Non-header, non-blank lines that are not accepted, with file and line number."""
-    parsed = parse_lines(read_lines(spark, path))
-    return parsed.filter(~F.col("__accepted")).select("file_name", "line_no", "line")
+    return parse_files(spark, path)[1]
 
 
 def scan_with_rejects(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Accepted trip rows and bad lines from one parse of the files."""
-    parsed = parse_lines(read_lines(spark, path))
-    rows = parsed.filter("__accepted").select(*[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS])
-    rejects = parsed.filter(~F.col("__accepted")).select("file_name", "line_no", "line")
-    return rows, rejects
+    rows, bad = parse_files(spark, path)
+    return rows.drop("file_name"), bad

@@ -29,8 +29,7 @@ from faregrid.operators import marts
 from faregrid.operators.cleaning import clean_exact
 from faregrid.schemas import RAW_SCHEMA
 from faregrid.sources.catalog import Warehouse
-from faregrid.sources.trip_csv import parse_lines, read_lines
-from faregrid.schemas import RAW_FIELDS
+from faregrid.sources.trip_csv import parse_files
 
 
 def _run(writer, available_now: bool):
@@ -129,13 +128,9 @@ def ingest_file_stream(
         paths = sorted(r.path for r in batch.collect())
         if not paths:
             return
-        parsed = parse_lines(read_lines(spark, paths))
-        rows = parsed.filter("__accepted").select(
-            *[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS], F.col("file_name").alias("source_file")
-        )
-        bad = parsed.filter(~F.col("__accepted")).select(
-            "file_name", "line_no", "line", F.col("file_name").alias("source_file")
-        )
+        parsed, rejected = parse_files(spark, paths)
+        rows = parsed.withColumnRenamed("file_name", "source_file")
+        bad = rejected.withColumn("source_file", F.col("file_name"))
         for df, path in ((rows, raw_path), (bad, quarantine_path)):
             (
                 df.write.mode("overwrite")
