@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faregrid.plans import jobs, reference_sql as sql
+from faregrid.plans import jobs, expected_sql as sql
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
