@@ -23,6 +23,7 @@ from faregrid.functions.numeric import with_exact_decimals
 from faregrid.operators.cleaning import clean_exact, clean_float
 from faregrid.schemas import RAW_SCHEMA
 
+# A made-up trip row for the tests; each case changes a few fields of it.
 BASE = dict(
     VendorID=1,
     tpep_pickup_datetime=datetime(2015, 1, 15, 8, 0, 0),
