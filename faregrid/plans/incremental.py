@@ -128,18 +128,19 @@ class IncrementalRun:
 
     # -- the run -----------------------------------------------------------
 
-    def run(self, until_step: str = "mart") -> list[int]:
+    def process(self, batch: int) -> None:
+        """Clean one batch, add it to its fact months and refresh those months of the mart."""
+        self.clean_batch(batch)
+        self.refresh_months(self.upsert_fact(batch))
+
+    def run(self) -> list[int]:
         """Process every landed batch not yet done; returns the batches processed."""
         done = self.done_batches()
         processed = []
         for batch in self.landed_batches():
             if batch in done:
                 continue
-            self.clean_batch(batch)
-            if until_step in ("gold", "mart"):
-                months = self.upsert_fact(batch)
-                if until_step == "mart":
-                    self.refresh_months(months)
+            self.process(batch)
             self._mark_done(batch)
             processed.append(batch)
             log.info("batch %d processed", batch)
