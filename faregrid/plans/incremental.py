@@ -30,6 +30,7 @@ from faregrid.functions import month_start
 from faregrid.operators.cleaning import clean_exact
 from faregrid.operators.marts import mart_monthly_summary
 from faregrid.schemas import SILVER_COLUMNS
+from faregrid.session import compilable_methods
 from faregrid.sources.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,12 +44,13 @@ LOG_LAYER, LOG_TABLE = "silver", "stg_trips_batches_done"
 def _write_partitions(wh: Warehouse, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` of table ``layer.name``."""
     path = wh.table_path(layer, name)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with compilable_methods(wh.spark):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
     # Register the table for catalog readers when the name is free; the run
     # itself reads its tables by path.
     if not wh.exists(layer, name):

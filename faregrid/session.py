@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,42 @@ RECOMMENDED_CONF = {
 }
 
 
+_METHOD_LIMIT_KEY = "spark.sql.codegen.hugeMethodLimit"
+_METHOD_LIMIT = 8000
+_lock = threading.Lock()
+_depth: dict[int, int] = {}
+_saved: dict[int, str | None] = {}
+
+
+@contextmanager
+def compilable_methods(spark: SparkSession):
+    """Run the enclosed actions with generated methods kept small enough for the JIT.
+
+    Only lowers the limit (a stricter setting is kept) and restores the
+    session's value when the outermost block ends, so nested and concurrent
+    writes of one run share one setting.
+    """
+    key = id(spark)
+    with _lock:
+        if _depth.get(key, 0) == 0:
+            current = spark.conf.get(_METHOD_LIMIT_KEY, None)
+            _saved[key] = current
+            if current is None or int(current) > _METHOD_LIMIT:
+                spark.conf.set(_METHOD_LIMIT_KEY, str(_METHOD_LIMIT))
+        _depth[key] = _depth.get(key, 0) + 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _depth[key] -= 1
+            if _depth[key] == 0:
+                previous = _saved.pop(key)
+                if previous is None:
+                    spark.conf.unset(_METHOD_LIMIT_KEY)
+                else:
+                    spark.conf.set(_METHOD_LIMIT_KEY, previous)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, else the warehouse folder.
 

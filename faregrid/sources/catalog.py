@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from faregrid.session import compilable_methods
+
 LAYERS = ("raw", "silver", "gold", "mart")
 
 
@@ -67,7 +69,8 @@ class Warehouse:
         writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(layer, name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(layer, name))
+        with compilable_methods(self.spark):
+            writer.saveAsTable(self.qualified(layer, name))
         return f"{layer}.{name.strip()}"
 
     def exists(self, layer: str, name: str) -> bool:

@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 from faregrid.operators import marts
 from faregrid.operators.cleaning import clean_exact
 from faregrid.schemas import RAW_SCHEMA
+from faregrid.session import compilable_methods
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.trip_csv import parse_files
 
 
-def _run(writer, available_now: bool):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
-    if available_now:
+def _run(spark: SparkSession, writer, available_now: bool):
+    if not available_now:
+        return writer.start()
+    with compilable_methods(spark):
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
     return query
 
@@ -58,7 +61,7 @@ def clean_stream(
     """Append the canonical silver rows of newly landed raw files to ``silver_path``."""
     cleaned = clean_exact(raw_stream(spark, landing, files_per_batch))
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_path)
-    return _run(writer.outputMode("append"), available_now)
+    return _run(spark, writer.outputMode("append"), available_now)
 
 
 MART_SPECS: dict[str, tuple[Callable, Callable, list[str], list[str]]] = {
@@ -102,7 +105,7 @@ def mart_stream(
         warehouse.write(finish(batch), "mart", mart)
 
     writer = partials.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
 
 
 def ingest_file_stream(
@@ -140,4 +143,4 @@ def ingest_file_stream(
             )
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now)
