@@ -9,8 +9,9 @@ sets.  Three things keep long posting lists from producing all their pairs:
 * a text that must share ``matches`` coordinates with a partner shares at
   least one of its rarest ones, so the most frequent ``matches - 1`` of its
   lists are skipped, and texts with fewer shared coordinates have no partner;
-* members of a list are first compared with one leader.  Only members that
-  this leaves in different components are then compared with each other.
+* members of a list are first compared with a few leaders.  Only members that
+  this leaves in different components are then compared with each other, and
+  only if they share shingles that tell their components apart least.
 """
 
 from __future__ import annotations
@@ -101,6 +102,30 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
     return joined.select("a", "b", "ta", "tb").mapInPandas(confirm, "a long, b long")
 
 
+def _telling_shingles(documents: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """``list, doc_id``: documents under the shingles in which a partner in another component must meet them.
+
+    Sets of likeness t share t of either set.  So whatever the order of
+    shingles, partners meet in the first 1 - t of both.  Shingles that occur in
+    one component only come first here: a document with enough of them has no
+    partner elsewhere.  Then come the rarest.
+    """
+
+    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, component_id, s in zip(batch["doc_id"], batch["component_id"], shingle_sets(batch["text"], words)):
+                yield pd.DataFrame({"doc_id": doc_id, "component_id": component_id, "size": len(s), "list": s.view(np.int64)})
+
+    placed = stored(placed, "placed")
+    texts = rows_with_ids(documents.select("doc_id", "text"), placed, placed.count(), how="inner")
+    every = texts.select("doc_id", "component_id", "text").mapInPandas(shingles, "doc_id long, component_id long, size long, list long")
+    lists = every.groupBy("list").agg(F.count("*").alias("n"), (F.min("component_id") != F.max("component_id")).alias("across"))
+    order = Window.partitionBy("doc_id", "size").orderBy("across", "n", "list")
+    ranked = every.join(lists, "list").withColumn("rank", F.row_number().over(order))
+    shared = F.ceil(F.col("size") * F.lit(percent) / 100)
+    return ranked.filter((F.col("rank") <= F.col("size") - shared + 1) & F.col("across")).select("list", "doc_id").distinct()
+
+
 def near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, coordinates: int = 64, matches: int = 38
 ) -> DataFrame:
@@ -130,6 +155,7 @@ def near_duplicates(
     groups = linked_groups(
         stored(_postings(nodes, matches), "postings"),
         lambda pairs: _confirmed(stored(_colliding(pairs, nodes, matches), "pairs"), documents, words, percent),
+        lambda placed: _telling_shingles(documents, placed, words, percent),
     )
 
     named = nodes.select(*key, F.col("doc_id").alias("node")).join(groups.withColumnRenamed("doc_id", "node"), "node", "left")
