@@ -38,22 +38,18 @@ _WHOLE = "(floor(epoch_us({c}) / 1000000))"
 DURATION_WHOLE_SECONDS_EXPR = (
     f"round(CAST({_WHOLE.format(c='tpep_dropoff_datetime')} - {_WHOLE.format(c='tpep_pickup_datetime')} AS DOUBLE) / 60.0, 2)"
 )
-TIME_OF_DAY_EXPR = """CASE
-    WHEN hour(tpep_pickup_datetime) BETWEEN 6 AND 11 THEN 'morning'
-    WHEN hour(tpep_pickup_datetime) BETWEEN 12 AND 17 THEN 'afternoon'
-    WHEN hour(tpep_pickup_datetime) BETWEEN 18 AND 21 THEN 'evening'
-    ELSE 'night' END"""
-ZONE_EXPR = """CASE
-    WHEN pickup_latitude BETWEEN 40.50 AND 40.65 AND pickup_longitude BETWEEN -74.30 AND -74.00 THEN 1
-    WHEN pickup_latitude BETWEEN 40.50 AND 40.65 AND pickup_longitude BETWEEN -74.00 AND -73.85 THEN 2
-    WHEN pickup_latitude BETWEEN 40.50 AND 40.65 AND pickup_longitude BETWEEN -73.85 AND -73.70 THEN 3
-    WHEN pickup_latitude BETWEEN 40.65 AND 40.75 AND pickup_longitude BETWEEN -74.30 AND -74.00 THEN 4
-    WHEN pickup_latitude BETWEEN 40.65 AND 40.75 AND pickup_longitude BETWEEN -74.00 AND -73.85 THEN 5
-    WHEN pickup_latitude BETWEEN 40.65 AND 40.75 AND pickup_longitude BETWEEN -73.85 AND -73.70 THEN 6
-    WHEN pickup_latitude BETWEEN 40.75 AND 40.90 AND pickup_longitude BETWEEN -74.30 AND -74.00 THEN 7
-    WHEN pickup_latitude BETWEEN 40.75 AND 40.90 AND pickup_longitude BETWEEN -74.00 AND -73.85 THEN 8
-    WHEN pickup_latitude BETWEEN 40.75 AND 40.90 AND pickup_longitude BETWEEN -73.85 AND -73.70 THEN 9
-    ELSE 0 END"""
+# Bands start at these hours; a missing hour counts as night.
+TIME_OF_DAY_EXPR = (
+    "coalesce(['night', 'morning', 'afternoon', 'evening', 'night']"
+    "[1 + len(list_filter([6, 12, 18, 22], lambda h: hour(tpep_pickup_datetime) >= h))], 'night')"
+)
+# Zones are numbered by row, then column, of a grid with these cuts; a point on a cut is in the lower one.
+_ROW = "len(list_filter([40.65, 40.75], lambda cut: pickup_latitude > cut))"
+_COLUMN = "len(list_filter([-74.00, -73.85], lambda cut: pickup_longitude > cut))"
+ZONE_EXPR = (
+    f"if(pickup_latitude >= 40.50 AND pickup_latitude <= 40.90 AND pickup_longitude >= -74.30 AND pickup_longitude <= -73.70, "
+    f"1 + 3 * {_ROW} + {_COLUMN}, 0)"
+)
 MONTH_START_EXPR = "CAST(date_trunc('month', CAST(tpep_pickup_datetime AS DATE)) AS TIMESTAMP)"
 
 # The eight validity rules as SQL conditions (a NULL makes the condition NULL).
@@ -172,33 +168,33 @@ REVENUE_PER_PAYMENT_CODE_SQL = _FACT + """SELECT payment_type, count(*) AS trip_
     CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS total_revenue
 FROM fact GROUP BY payment_type"""
 
-MONTHLY_SUMMARY_SQL = _FACT + f"""SELECT {MONTH_START_EXPR.replace('tpep_pickup_datetime', 't.tpep_pickup_datetime')} AS ride_month,
-    v.vendor_name, r.rate_description, count(*) AS ride_count,
-    {_mean('t.trip_duration_minutes', 2)} AS avg_trip_duration_minutes,
-    {_mean('t.total_amount', 6)} AS avg_total_amount,
-    {_mean('t.trip_distance', 6)} AS avg_trip_distance
-FROM fact t
-LEFT JOIN vendor_lookup v ON t.vendorid = v.vendor_id
-LEFT JOIN rate_lookup r ON t.ratecodeid = r.rate_id
-GROUP BY 1, 2, 3
-ORDER BY 1"""
-
-PAYMENT_BREAKDOWN_SQL = _FACT + f"""SELECT p.payment_method, count(*) AS trip_count,
-    {_mean('t.total_amount', 6)} AS avg_total_amount,
-    {_mean('t.tip_amount', 6)} AS avg_tip_amount,
-    CAST(round(sum(t.total_amount), 2) AS DECIMAL(38,2)) AS total_revenue
-FROM fact t LEFT JOIN payment_lookup p ON t.payment_type = p.payment_type_id
-GROUP BY p.payment_method
-ORDER BY trip_count DESC"""
-
-TOP_ZONES_SQL = _FACT + f"""SELECT l.location_id, l.zone_name, l.lat_min, l.lat_max, l.lon_min, l.lon_max,
-    count(*) AS pickup_count,
-    {_mean('t.total_amount', 6)} AS avg_total_amount,
-    {_mean('t.trip_distance', 6)} AS avg_trip_distance
-FROM fact t LEFT JOIN zone_lookup l ON t.pickup_location_id = l.location_id
-GROUP BY 1, 2, 3, 4, 5, 6
-ORDER BY pickup_count DESC, l.location_id NULLS LAST
-LIMIT 5"""
+_KEYS = {
+    "vendor_lookup": "vendor_id = vendorid",
+    "rate_lookup": "rate_id = ratecodeid",
+    "payment_lookup": "payment_type_id = payment_type",
+    "zone_lookup": "location_id = pickup_location_id",
+}
+
+
+def _mart(labels: str, lookups: list[str], count: str, means: dict[str, int], more: str = "", order: str = "") -> str:
+    """Trips grouped by labels from lookups: a count, exact means of columns (with their scales) and more."""
+    tables = "".join(f" LEFT JOIN {name} ON {_KEYS[name]}" for name in lookups)
+    columns = [labels, f"count(*) AS {count}", *(f"{_mean(c, scale)} AS avg_{c}" for c, scale in means.items()), *filter(None, [more])]
+    return f"{_FACT} SELECT {', '.join(columns)} FROM fact{tables} GROUP BY ALL ORDER BY {order}"
+
+
+MONTHLY_SUMMARY_SQL = _mart(
+    f"{MONTH_START_EXPR} AS ride_month, vendor_name, rate_description", ["vendor_lookup", "rate_lookup"],
+    "ride_count", {"trip_duration_minutes": 2, "total_amount": 6, "trip_distance": 6}, order="ride_month",
+)
+PAYMENT_BREAKDOWN_SQL = _mart(
+    "payment_method", ["payment_lookup"], "trip_count", {"total_amount": 6, "tip_amount": 6},
+    "CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS total_revenue", "trip_count DESC",
+)
+TOP_ZONES_SQL = _mart(
+    "location_id, zone_name, lat_min, lat_max, lon_min, lon_max", ["zone_lookup"], "pickup_count",
+    {"total_amount": 6, "trip_distance": 6}, order="pickup_count DESC, location_id NULLS LAST LIMIT 5",
+)
 
 RAW_NULL_COUNTS_SQL = "UNPIVOT (SELECT " + ", ".join(
     f"count(*) - count({c}) AS {c}" for c in RAW_COLUMN_LIST.split(", ")

@@ -51,12 +51,7 @@ def _write_partitions(wh: Warehouse, df: DataFrame, layer: str, name: str, parti
             .partitionBy(*partition_by)
             .parquet(path)
         )
-    # Register the table for catalog readers when the name is free; the run
-    # itself reads its tables by path.
-    if not wh.exists(layer, name):
-        wh.create_layers([layer])
-        wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.qualified(layer, name)} USING parquet LOCATION '{path}'")
-        wh.spark.sql(f"ALTER TABLE {wh.qualified(layer, name)} RECOVER PARTITIONS")
+    wh.publish(layer, name, name.strip(), partitioned=True)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

@@ -140,19 +140,18 @@ class FullRefresh:
         self._written("raw", "taxi_trips")
         raw = self.wh.read("raw", "taxi_trips")
 
-        exact_error, float_error = _together(
-            lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"),
-            lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"),
-        )
-        for error in (exact_error, float_error):
-            if isinstance(error, RefreshStopped):
-                raise error
+        (exact_error,) = _together(lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"))
+        if isinstance(exact_error, RefreshStopped):
+            raise exact_error
         if exact_error is not None:  # a failed canonical build stops the run
             r.verdict = "failed: silver.stg_trips did not build"
             r.notes.append(repr(exact_error))
             self._skip_checks(["silver", "gold", "mart"])
             return r
         self._written("silver", "stg_trips")
+        (float_error,) = _together(lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"))
+        if isinstance(float_error, RefreshStopped):
+            raise float_error
         if float_error is None:
             self._written("silver", "stg_trips_spark")
         else:  # reported, not blocking

@@ -1,20 +1,28 @@
-"""Warehouse layers as catalog schemas, with one Parquet folder per table.
+"""Warehouse layers as catalog schemas, with one Parquet folder per table version.
 
-A layer (``raw``, ``silver``, ``gold``, ``mart``, ...) is a catalog schema;
-a model is a table in it, replaced in full on every write.  Each table gets
-an explicit folder under the warehouse root, so a table written by an earlier
-session (whose in-memory catalog is gone) is found again by its folder and a
-rewrite replaces its content instead of failing on a leftover location.
+A layer (``raw``, ``silver``, ``gold``, ``mart``, ...) is a catalog schema; a
+model is a table in it, replaced in full on every write.  Each write stores a
+new folder and makes it current only when it is complete.  Readers of the
+version before keep their files, and a write that stops midway changes nothing.
+Older versions are never deleted here; remove them when no reader needs them.
+
+Which version is current is recorded by an empty marker file, so that later
+sessions, whose catalog starts empty, find it.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from faregrid.session import compilable_methods
 
 LAYERS = ("raw", "silver", "gold", "mart")
+# Dropping and creating a catalog entry is two steps; runs in one session take turns.
+_catalog_lock = threading.Lock()
 
 
 def _quote(name: str) -> str:
@@ -27,6 +35,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        self._written: dict[tuple[str, str], str] = {}  # what this run reads back
 
     # Names and places -------------------------------------------------------
 
@@ -64,37 +73,54 @@ class Warehouse:
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as ``layer.name``, replacing any earlier table of that name."""
-        layer = self.layer_name(layer)
-        self.create_layers([layer])
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(layer, name))
+        layer, name = self.layer_name(layer), name.strip()
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         with compilable_methods(self.spark):
-            writer.saveAsTable(self.qualified(layer, name))
-        return f"{layer}.{name.strip()}"
+            writer.save(f"{self.layer_path(layer)}/{folder}")
+        self.publish(layer, name, folder)
+        return f"{layer}.{name}"
+
+    def publish(self, layer: str, name: str, folder: str, partitioned: bool = False) -> None:
+        """Make ``folder`` of the layer the current version of the table, also for later sessions."""
+        layer, name = self.layer_name(layer), name.strip()
+        path = f"{self.layer_path(layer)}/{folder}"
+        fs, marker = self._fs(f"{self._markers(layer, name)}/{time.time_ns():020d}.{folder}")
+        fs.create(marker).close()
+        self._written[layer, name] = path
+        self.create_layers([layer])
+        with _catalog_lock:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet LOCATION '{path}'")
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+
+    def _markers(self, layer: str, name: str) -> str:
+        return f"{self.layer_path(layer)}/_current/{name}"
+
+    def _fs(self, path: str):
+        """The file system of ``path``, and the path as it takes it."""
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def current_path(self, layer: str, name: str) -> str | None:
+        """Folder of the version this run wrote, else of the newest complete one; None if there is none."""
+        layer, name = self.layer_name(layer), name.strip()
+        if (layer, name) in self._written:
+            return self._written[layer, name]
+        fs, folder = self._fs(self._markers(layer, name))
+        markers = sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+        return f"{self.layer_path(layer)}/{markers[-1].partition('.')[2]}" if markers else None
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.layer_name(layer)}.{name.strip()}")
-
-    def register(self, layer: str, name: str, partitioned: bool = False) -> None:
-        """Attach a table folder left by an earlier session to this session's catalog."""
-        self.create_layers([layer])
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, name)} USING parquet "
-            f"LOCATION '{self.table_path(layer, name)}'"
-        )
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+        return self.current_path(layer, name) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a source or an earlier model by layer and name."""
-        if not self.exists(layer, name):
-            try:
-                self.register(layer, name)
-            except AnalysisException:
-                pass
-        self.spark.catalog.refreshTable(f"{self.layer_name(layer)}.{name.strip()}")
-        return self.spark.table(self.qualified(layer, name))
+        path = self.current_path(layer, name)
+        return self.spark.read.parquet(path) if path else self.spark.table(self.qualified(layer, name))
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()

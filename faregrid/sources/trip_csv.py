@@ -32,8 +32,6 @@ from pyspark.sql import types as T
 
 from faregrid.schemas import RAW_COLUMNS, RAW_FIELDS
 
-# Commas that are followed by an even number of double quotes are outside quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
@@ -41,6 +39,16 @@ US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def _split_fields(line: Column) -> Column:
+    """Fields of a line, split at the commas outside of double quotes.
+
+    Every second piece between quotes, from the left, is outside.  There,
+    commas become newlines, which no line contains.
+    """
+    pieces = F.transform(F.split(line, '"', -1), lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
+
+
 def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", "\n").text(path)
     name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
@@ -158,7 +166,7 @@ def _parse_body(lines: DataFrame, heads: DataFrame) -> DataFrame:
     body = body.filter(F.trim(_strip_cr(F.col("line"))) != "")
     # All fields are cleaned by one higher-order function, so the cleaning
     # code exists once rather than once per column.
-    fields = F.split(_strip_cr(F.col("line")), FIELD_SPLIT, -1)
+    fields = _split_fields(_strip_cr(F.col("line")))
     body = body.withColumn("__fields", F.transform(fields, _clean_field))
     body = body.withColumns({f"__raw_{c}": F.try_element_at("__fields", F.col(f"__pos_{c}")) for c in RAW_COLUMNS})
     body = body.withColumns({c: _parse(F.col(f"__raw_{c}"), t) for c, t in RAW_FIELDS})
