@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faregrid.functions import duration_minutes, duration_whole_seconds
+from faregrid.functions.numeric import with_exact_decimals
 from faregrid.operators.cleaning import with_pass_flags
-from faregrid.operators.rules import Rule, all_pass, canonical_rules, failed_rule_names
-from faregrid.schemas import RAW_COLUMNS, RAW_FIELDS
+from faregrid.operators.rules import CITY_LAT, CITY_LON, Rule, all_pass, canonical_rules, failed_rule_names
+from faregrid.schemas import RAW_COLUMNS
 
 
 def rejected_trips(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -37,28 +37,34 @@ def rule_rejection_counts(raw: DataFrame, rules: list[Rule] | None = None) -> Da
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that occur more than once, with their number of copies.
 
-    Grouping all rows by all 19 columns would shuffle every distinct row in
-    full.  Instead a 64-bit hash of each row is counted first (the shuffle
-    carries only hash and count, combined map-side), the rows whose hash
-    occurs twice or more are kept by a semi join against that small set
-    (adaptive execution broadcasts it once its size is known), and only those
-    candidates are grouped by all columns, which also discards hash
-    collisions.  Grouping treats NULL as equal to NULL; a heavily repeated
-    row is combined map-side and never loads one task.
+    Grouping treats NULL as equal to NULL; a heavily repeated row is combined
+    map-side and never loads one task.
     """
-    columns = [F.col(f"`{c}`") for c in RAW_COLUMNS]
-    # Grouping treats -0.0 as 0.0; adding 0.0 makes the hash agree.
-    hash_inputs = [F.col(f"`{c}`") + F.lit(0.0) if isinstance(t, T.DoubleType) else F.col(f"`{c}`") for c, t in RAW_FIELDS]
-    hashed = raw.select(*columns, F.xxhash64(*hash_inputs).alias("__row_hash"))
-    repeated = (
-        hashed.groupBy("__row_hash")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select("__row_hash")
+    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+
+
+def _cell(coordinate: str) -> Column:
+    """A coordinate to two places, rounded from its exact 13 places; ones too large for these from their decimal text."""
+    large = F.round(F.col(coordinate).try_cast("decimal(38,13)"), 2)
+    return F.coalesce(F.round(f"exact_{coordinate}", 2).cast("decimal(18,2)"), large.try_cast("decimal(18,2)"))
+
+
+def zone_rejection_map(raw: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Rejected pickups per failed rule and coordinate cell, and how many have swapped coordinates.
+
+    A row counts under each rule it fails.  ``swapped_pickups`` are those that
+    would lie in the city box with latitude and longitude exchanged.
+    """
+    rules = rules or canonical_rules()
+    points = ["pickup_latitude", "pickup_longitude"]
+    failed = raw.filter(~all_pass(rules)).select(*points, F.explode(failed_rule_names(rules)).alias("rule"))
+    failed = failed.groupBy("rule", *points).agg(F.count("*").alias("n"))
+    failed = failed.withColumns({f"near_{c}": F.when(F.abs(c) < 100_000, F.col(c)) for c in points})
+    failed = with_exact_decimals(failed, [(f"near_{c}", f"exact_{c}", 18, 13) for c in points])
+    swapped = F.col("pickup_longitude").between(*CITY_LAT) & F.col("pickup_latitude").between(*CITY_LON)
+    return failed.groupBy("rule", *[_cell(c).alias(c.replace("pickup", "cell")) for c in points]).agg(
+        F.sum("n").alias("rejected_pickups"), F.sum(F.when(swapped, F.col("n")).otherwise(0)).alias("swapped_pickups")
     )
-    candidates = hashed.join(repeated, "__row_hash", "left_semi").drop("__row_hash")
-    grouped = candidates.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    return grouped.filter(F.col("copies") > 1)
 
 
 def cleaner_diff(raw: DataFrame) -> DataFrame:

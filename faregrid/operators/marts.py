@@ -31,7 +31,7 @@ ZONE_MEASURES = ["total_amount", "trip_distance"]
 TOP_ZONES_K = 5
 
 
-def _partial_aggs(measures: list[str]) -> list[Column]:
+def partial_aggs(measures: list[str]) -> list[Column]:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for m in measures:
         aggs.append(F.sum(m).alias(f"sum_{m}"))
@@ -61,7 +61,7 @@ def monthly_labelled(fact: DataFrame, vendors: DataFrame, rates: DataFrame) -> D
 
 
 def monthly_partials(fact: DataFrame, vendors: DataFrame, rates: DataFrame) -> DataFrame:
-    return monthly_labelled(fact, vendors, rates).groupBy(*MONTHLY_KEYS).agg(*_partial_aggs(MONTHLY_MEASURES))
+    return monthly_labelled(fact, vendors, rates).groupBy(*MONTHLY_KEYS).agg(*partial_aggs(MONTHLY_MEASURES))
 
 
 def finish_monthly(partials: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def mart_monthly_summary(fact: DataFrame, vendors: DataFrame, rates: DataFrame)
 
 
 def payment_partials(fact: DataFrame, payments: DataFrame) -> DataFrame:
-    return join_payment(fact, payments).groupBy(*PAYMENT_KEYS).agg(*_partial_aggs(PAYMENT_MEASURES))
+    return join_payment(fact, payments).groupBy(*PAYMENT_KEYS).agg(*partial_aggs(PAYMENT_MEASURES))
 
 
 def finish_payment(partials: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def mart_payment_breakdown(fact: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def zone_partials(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    return join_location(fact, zones).groupBy(*ZONE_KEYS).agg(*_partial_aggs(ZONE_MEASURES))
+    return join_location(fact, zones).groupBy(*ZONE_KEYS).agg(*partial_aggs(ZONE_MEASURES))
 
 
 def finish_zones(partials: DataFrame, k: int = TOP_ZONES_K) -> DataFrame:
@@ -151,7 +151,7 @@ def trip_cube(fact: DataFrame) -> DataFrame:
     stay exact.
     """
     keyed = fact.withColumn("ride_month", month_start("tpep_pickup_datetime"))
-    return keyed.groupBy(*CUBE_KEYS).agg(*_partial_aggs(CUBE_MEASURES))
+    return keyed.groupBy(*CUBE_KEYS).agg(*partial_aggs(CUBE_MEASURES))
 
 
 def marts_from_cube(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,49 +113,42 @@ class CheckSuite:
         return out
 
 
-def _meta(c: Check) -> list[Column]:
-    return [
-        F.lit(c.layer).alias("layer"),
-        F.lit(c.table).alias("table_name"),
-        F.lit(c.kind).alias("check_name"),
-        F.lit(c.column).alias("column_name"),
+def _report(wide: DataFrame, checks: list[Check]) -> DataFrame:
+    """One report row per check from a single row whose column ``f<i>`` has the failures of check i."""
+    failures = [F.col(f"f{i}").cast("bigint") for i in range(len(checks))]
+    rows = [
+        F.struct(F.lit(c.layer), F.lit(c.table), F.lit(c.kind), F.lit(c.column), n, F.lit(c.blocking), n == 0)
+        for c, n in zip(checks, failures)
     ]
+    return wide.select(F.inline(F.array(*rows)).alias(*REPORT_SCHEMA.names))
 
 
-def _finish(df: DataFrame, c: Check) -> DataFrame:
-    return df.select(
-        *_meta(c),
-        F.col("failures").cast("bigint").alias("failures"),
-        F.lit(c.blocking).alias("blocking"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+def _column_failures(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """A single row with the failures of all not-null and accepted-values checks, from one scan.
+
+    Rows are grouped by the columns with accepted values, which have few
+    distinct ones, and carry NULL counts of the others.
+    """
+    codes = sorted({c.column for c in checks if c.kind == "accepted_values"})
+    nulls = {f"f{i}": F.count_if(F.col(c.column).isNull()) for i, c in enumerate(checks) if c.kind == "not_null"}
+    groups = df.groupBy(*codes).agg(F.count(F.lit(1)), *[n.alias(name) for name, n in nulls.items()])
+    totals = []
+    for i, c in enumerate(checks):
+        outside = F.when(~F.col(c.column).isin(*c.values), F.col(c.column)) if c.kind == "accepted_values" else None
+        total = F.coalesce(F.sum(f"f{i}"), F.lit(0)) if outside is None else F.count_distinct(outside)
+        totals.append(total.alias(f"f{i}"))
+    return groups.agg(*totals)
 
 
 def _table_report(df: DataFrame, checks: list[Check], tables: dict[str, DataFrame | None]) -> list[DataFrame]:
-    parts: list[DataFrame] = []
-    # not_null and accepted_values: one aggregate over the table.
     shared = [c for c in checks if c.kind in ("not_null", "accepted_values")]
-    if shared:
-        aggs = []
-        for i, c in enumerate(shared):
-            col = F.col(c.column)
-            if c.kind == "not_null":
-                aggs.append(F.count_if(col.isNull()).alias(f"f{i}"))
-            else:
-                outside = F.when(col.isNotNull() & ~col.isin(*c.values), col)
-                aggs.append(F.count_distinct(outside).alias(f"f{i}"))
-        wide = df.agg(*aggs)
-        for i, c in enumerate(shared):
-            parts.append(_finish(wide.select(F.col(f"f{i}").alias("failures")), c))
+    parts = [_report(_column_failures(df, shared), shared)] if shared else []
     for c in checks:
         if c.kind == "unique":
-            parts.append(_finish(duplicate_value_counts(df, c.column), c))
-        elif c.kind == "relationships":
-            parent = tables.get(c.parent)
-            if parent is None:
-                continue
-            orphans = orphan_rows(df, c.column, parent, c.parent_column)
-            parts.append(_finish(orphans.agg(F.count(F.lit(1)).alias("failures")), c))
+            parts.append(_report(duplicate_value_counts(df, c.column).toDF("f0"), [c]))
+        elif c.kind == "relationships" and tables.get(c.parent) is not None:
+            orphans = orphan_rows(df, c.column, tables[c.parent], c.parent_column)
+            parts.append(_report(orphans.agg(F.count(F.lit(1)).alias("f0")), [c]))
     return parts
 
 

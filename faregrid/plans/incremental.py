@@ -3,64 +3,44 @@
 Raw trips land as numbered batches (``<landing>/ingest_batch=<n>/``).  One
 run processes every batch not yet recorded as done, in order, and for each:
 
-1. cleans the batch and writes it as partition ``ingest_batch=<n>`` of
-   ``silver.stg_trips`` (appending, in effect);
-2. writes the batch's kept rows into ``gold.fct_trips``, stored divided by
-   pickup month and, within a month, by batch - so a month that a late row
-   touches, however old, gains that row while other months stay untouched;
+1. cleans the batch and adds it to ``silver.stg_trips`` as a partition;
+2. adds its kept rows to ``gold.fct_trips``, stored divided by pickup month
+   and, within a month, by batch - so a month that a late row touches, however
+   old, gains that row while other months stay untouched;
 3. recomputes the monthly summary rows of the months the batch touched, from
    those months' fact partitions only (partition pruning), and replaces just
    those months of ``mart.mart_monthly_summary``;
 4. records the batch as done.
 
-Every write is a dynamic partition overwrite of partitions that belong to
-the batch (or to months it touched, recomputed from scratch), so repeating a
-batch after a stop - at any step - writes the same partitions again and
-nothing is counted twice.
+Every write replaces partitions that belong to the batch (or to months it
+touched, recomputed from scratch), so repeating a batch after a stop - at any
+step - writes the same partitions again and nothing is counted twice.  Rows
+that a full refresh stored before stay in the tables.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.functions import month_start
 from faregrid.operators.cleaning import clean_exact
 from faregrid.operators.marts import mart_monthly_summary
 from faregrid.schemas import SILVER_COLUMNS
-from faregrid.session import compilable_methods
 from faregrid.sources.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "ingest_batch"
+#: Batch number of the rows that a full refresh stored.
+REFRESHED = -1
 MONTH_KEY = "pickup_month"
 MART_MONTH_KEY = "ride_month_key"
 LOG_LAYER, LOG_TABLE = "silver", "stg_trips_batches_done"
 
 
-def _write_partitions(wh: Warehouse, df: DataFrame, layer: str, name: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` of table ``layer.name``."""
-    path = wh.table_path(layer, name)
-    with compilable_methods(wh.spark):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(path)
-        )
-    wh.publish(layer, name, name.strip(), partitioned=True)
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 class IncrementalRun:
     """State and steps of the incremental silver / gold / monthly-mart refresh."""
 
@@ -74,15 +54,13 @@ class IncrementalRun:
     # -- bookkeeping -------------------------------------------------------
 
     def landed_batches(self) -> list[int]:
-        """Batch numbers present in the landing folder (one small row per batch)."""
-        rows = self.spark.read.parquet(self.landing).select(BATCH_COLUMN).distinct().collect()
-        return sorted(int(r[0]) for r in rows)
+        """Batch numbers present in the landing folder, by the names of its sub-folders."""
+        names = self.wh.folder_names(self.landing)
+        return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COLUMN}="))
 
     def done_batches(self) -> set[int]:
         path = self.wh.table_path(LOG_LAYER, LOG_TABLE)
-        if not _path_exists(self.spark, path):
-            return set()
-        return {int(r[0]) for r in self.spark.read.parquet(path).select(BATCH_COLUMN).collect()}
+        return {int(r[0]) for r in self.spark.read.parquet(path).collect()} if self.wh.folder_names(path) else set()
 
     def _mark_done(self, batch: int) -> None:
         done = self.spark.createDataFrame([(batch,)], f"{BATCH_COLUMN} bigint")
@@ -90,38 +68,32 @@ class IncrementalRun:
 
     # -- steps -------------------------------------------------------------
 
-    def _batch_rows(self, batch: int) -> DataFrame:
-        raw = self.spark.read.parquet(self.landing)
-        return raw.filter(F.col(BATCH_COLUMN) == batch).drop(BATCH_COLUMN)
-
-    def clean_batch(self, batch: int) -> DataFrame:
-        kept = clean_exact(self._batch_rows(batch))
-        _write_partitions(self.wh, kept.withColumn(BATCH_COLUMN, F.lit(batch)), "silver", "stg_trips", [BATCH_COLUMN])
-        return self.silver_batch(batch)
+    def clean_batch(self, batch: int) -> None:
+        kept = clean_exact(self.spark.read.parquet(f"{self.landing}/{BATCH_COLUMN}={batch}"))
+        self.wh.add_partitions(kept, "silver", "stg_trips", {BATCH_COLUMN: F.lit(batch)}, {BATCH_COLUMN: F.lit(REFRESHED)})
 
-    def silver_batch(self, batch: int) -> DataFrame:
-        silver = self.spark.read.parquet(self.wh.table_path("silver", "stg_trips"))
-        return silver.filter(F.col(BATCH_COLUMN) == batch)
+    def _partitions(self, layer: str, name: str) -> DataFrame:
+        """A table with its partition columns, which a filter prunes."""
+        return self.spark.read.parquet(self.wh.current_path(layer, name))
 
     def upsert_fact(self, batch: int) -> list:
         """Add the batch's kept rows to their pickup months; returns the months touched."""
-        kept = self.silver_batch(batch).drop(BATCH_COLUMN)
-        keyed = kept.withColumn(MONTH_KEY, F.to_date(month_start("tpep_pickup_datetime"))).withColumn(
-            BATCH_COLUMN, F.lit(batch)
-        )
-        _write_partitions(self.wh, keyed, "gold", "fct_trips", [MONTH_KEY, BATCH_COLUMN])
-        months = kept.select(F.to_date(month_start("tpep_pickup_datetime")).alias("m")).distinct().collect()
-        return sorted(r[0] for r in months if r[0] is not None)
+        kept = self._partitions("silver", "stg_trips").filter(F.col(BATCH_COLUMN) == batch).select(*SILVER_COLUMNS)
+        month = F.to_date(month_start("tpep_pickup_datetime"))
+        # Rows of a month come together first, so a batch adds few files to each.
+        together = kept.withColumn(MONTH_KEY, month).hint("rebalance", F.col(MONTH_KEY)).drop(MONTH_KEY)
+        keys = lambda n: {MONTH_KEY: month, BATCH_COLUMN: F.lit(n)}
+        self.wh.add_partitions(together, "gold", "fct_trips", keys(batch), keys(REFRESHED))
+        return sorted(r[0] for r in kept.select(month).distinct().collect())
 
     def refresh_months(self, months: list) -> None:
         """Recompute the monthly summary of the given months from their fact partitions."""
         if not months:
             return
-        fact = self.spark.read.parquet(self.wh.table_path("gold", "fct_trips"))
-        touched = fact.filter(F.col(MONTH_KEY).isin(months)).select(*SILVER_COLUMNS)
+        touched = self._partitions("gold", "fct_trips").filter(F.col(MONTH_KEY).isin(months)).select(*SILVER_COLUMNS)
         mart = mart_monthly_summary(touched, self.vendors, self.rates)
-        mart = mart.withColumn(MART_MONTH_KEY, F.to_date("ride_month"))
-        _write_partitions(self.wh, mart, "mart", "mart_monthly_summary", [MART_MONTH_KEY])
+        key = {MART_MONTH_KEY: F.to_date("ride_month")}
+        self.wh.add_partitions(mart, "mart", "mart_monthly_summary", key, key)
 
     # -- the run -----------------------------------------------------------
 
@@ -146,11 +118,10 @@ class IncrementalRun:
     # -- results -----------------------------------------------------------
 
     def silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.wh.table_path("silver", "stg_trips")).select(*SILVER_COLUMNS)
+        return self.wh.read("silver", "stg_trips")
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.wh.table_path("gold", "fct_trips")).select(*SILVER_COLUMNS)
+        return self.wh.read("gold", "fct_trips")
 
     def monthly_mart(self) -> DataFrame:
-        mart = self.spark.read.parquet(self.wh.table_path("mart", "mart_monthly_summary"))
-        return mart.drop(MART_MONTH_KEY).orderBy(F.asc_nulls_last("ride_month"))
+        return self.wh.read("mart", "mart_monthly_summary").orderBy(F.asc_nulls_last("ride_month"))

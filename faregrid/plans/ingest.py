@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faregrid.sources.catalog import Warehouse
-from faregrid.sources.trip_csv import parse_files
+from faregrid.sources.trip_csv import bad_lines, parse_files
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def raw_ingest(warehouse: Warehouse, path: str) -> int:
 
 def quarantine_bad_lines(warehouse: Warehouse, path: str) -> DataFrame:
     """Store the unreadable lines of the files under ``path``; returns the stored table."""
-    warehouse.write(parse_files(warehouse.spark, path)[1], QUARANTINE_LAYER, BAD_LINES_TABLE)
+    warehouse.write(bad_lines(warehouse.spark, path), QUARANTINE_LAYER, BAD_LINES_TABLE)
     return warehouse.read(QUARANTINE_LAYER, BAD_LINES_TABLE)
 
 

@@ -24,14 +24,15 @@ from faregrid.functions import (
     time_of_day,
     zone_assignment,
 )
-from faregrid.operators import aggregates, diagnostics, joins, marts, quality
+from faregrid.operators import aggregates, diagnostics, joins, marts, quality, zone_demand
 from faregrid.operators.cleaning import clean_exact, clean_float
+from faregrid.operators.late_arrivals import monthly_late_arrivals
 from faregrid.operators.projections import dimension_copy, fact_projection, project_exact, project_float
 from faregrid.operators.rules import filter_rules, rules_named, canonical_rules
 from faregrid.plans.refresh import full_refresh as run_full_refresh
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.seeds import SEED_TABLES, seed_load
-from faregrid.sources.tables import lookups, raw_trips
+from faregrid.sources.tables import lookups, raw_trips, read_table
 
 log = logging.getLogger(__name__)
 
@@ -247,6 +248,20 @@ def mart_top_zones_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("mart", "mart_top_zones").orderBy(F.desc("pickup_count"))
 
 
+def mart_zone_flows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between pickup and drop-off zones, stored as ``mart.mart_zone_flows``."""
+    wh = Warehouse(spark)
+    wh.write(zone_demand.mart_zone_flows(raw_trips(spark, folder), _lk(spark, folder, schemas.ZONE_LOOKUP)), "mart", "mart_zone_flows")
+    return wh.read("mart", "mart_zone_flows")
+
+
+def mart_hourly_demand_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per zone and hour beside the week before, stored as ``mart.mart_hourly_demand``."""
+    wh = Warehouse(spark)
+    wh.write(zone_demand.mart_hourly_demand(_fact(spark, folder)), "mart", "mart_hourly_demand")
+    return wh.read("mart", "mart_hourly_demand")
+
+
 def top_zones_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest-zone ranking computed without writing anything."""
     return marts.mart_top_zones(_fact(spark, folder), _lk(spark, folder, schemas.ZONE_LOOKUP))
@@ -359,5 +374,15 @@ def duplicate_trip_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.duplicate_trip_report(raw_trips(spark, folder))
 
 
+def zone_rejection_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.zone_rejection_map(raw_trips(spark, folder))
+
+
+def monthly_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows per pickup month of ``trip_batches``, and how far they moved the monthly summary."""
+    lk = lookups(spark, folder)
+    return monthly_late_arrivals(read_table(spark, folder, schemas.TRIP_BATCHES), lk[schemas.VENDOR_LOOKUP], lk[schemas.RATE_LOOKUP])
+
+
 def cleaner_diff_job(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.cleaner_diff(raw_trips(spark, folder))

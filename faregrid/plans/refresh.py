@@ -68,6 +68,17 @@ def _together(*steps: Callable[[], None]) -> list[BaseException | None]:
         return list(pool.map(guarded, steps))
 
 
+def build_marts(wh: Warehouse) -> dict[str, DataFrame]:
+    """The three marts from the stored gold tables.
+
+    One pass over the fact feeds them all: its small partial aggregate is
+    checkpointed once and each mart regroups it.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    cube = trip_cube(wh.read("gold", "fct_trips")).checkpoint(eager=True)
+    return marts_from_cube(cube, *[wh.read("gold", t) for t in ("dim_vendor", "dim_rate", "payment_types", "dim_locations")])
+
+
 @dataclass
 class RefreshResult:
     tables: list[tuple[str, str, int]] = field(default_factory=list)
@@ -168,7 +179,10 @@ class FullRefresh:
             for seed, table in SEED_TABLES.items()
         ]
         errors = _together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips"), *gold_writes)
-        self._raise_first(errors)
+        if errors[0] is not None:
+            r.notes.append(f"silver checks did not run: {errors[0]!r}")
+            self._skip_checks(["silver"])
+        self._raise_first(errors[1:])
         if any(row[6] is False for row in silver_rows):
             r.notes.append("silver checks failed (advisory)")
         self._written_all([("gold", table) for table in SEED_TABLES.values()] + [("gold", "fct_trips")])
@@ -186,17 +200,10 @@ class FullRefresh:
             self._skip_checks(["mart"])
             return r
 
-        # One pass over the fact feeds all three marts: its small partial
-        # aggregate is checkpointed once and each mart regroups it.
-        ensure_checkpoint_dir(self.spark)
-        cube = trip_cube(gold["fct_trips"]).checkpoint(eager=True)
-        built = marts_from_cube(
-            cube, gold["dim_vendor"], gold["dim_rate"], self.wh.read("gold", "payment_types"), gold["dim_locations"]
-        )
-        builds = {name: (lambda df=df: df) for name, df in built.items()}
-        errors = _together(*[(lambda n=n, b=b: self.wh.write(b(), "mart", n)) for n, b in builds.items()])
+        built = build_marts(self.wh)
+        errors = _together(*[(lambda n=n, df=df: self.wh.write(df, "mart", n)) for n, df in built.items()])
         self._raise_first(errors)
-        self._written_all([("mart", name) for name in builds])
+        self._written_all([("mart", name) for name in built])
         marts = {n: self.wh.read("mart", n) for n in ("mart_monthly_summary", "mart_payment_breakdown", "mart_top_zones")}
         mart_rows = self._run_checks("mart", marts)
         r.verdict = "passed" if all(row[6] for row in mart_rows) else "failed: mart checks failed"

@@ -59,6 +59,7 @@ ZONE_COLUMNS: list[str] = ["location_id", "zone_name", "lat_min", "lat_max", "lo
 # Names of the project's input tables.
 TRIPS = "taxi_trips"
 TRIP_FILES = "trip_files"
+TRIP_BATCHES = "trip_batches"
 VENDOR_LOOKUP = "vendor_lookup"
 RATE_LOOKUP = "rate_lookup"
 PAYMENT_LOOKUP = "payment_lookup"

@@ -6,6 +6,9 @@ new folder and makes it current only when it is complete.  Readers of the
 version before keep their files, and a write that stops midway changes nothing.
 Older versions are never deleted here; remove them when no reader needs them.
 
+A table that grows has one folder with partitions (:meth:`Warehouse.add_partitions`).
+Their keys only place rows: read by name, every table has its own columns.
+
 Which version is current is recorded by an empty marker file, so that later
 sessions, whose catalog starts empty, find it.
 """
@@ -16,7 +19,7 @@ import threading
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from faregrid.session import compilable_methods
 
@@ -71,31 +74,50 @@ class Warehouse:
 
     # Tables -----------------------------------------------------------------
 
-    def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
+    def write(self, df: DataFrame, layer: str, name: str) -> str:
         """Store ``df`` as ``layer.name``, replacing any earlier table of that name."""
         layer, name = self.layer_name(layer), name.strip()
         folder = f"{name}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         with compilable_methods(self.spark):
-            writer.save(f"{self.layer_path(layer)}/{folder}")
+            df.write.parquet(f"{self.layer_path(layer)}/{folder}")
         self.publish(layer, name, folder)
         return f"{layer}.{name}"
 
-    def publish(self, layer: str, name: str, folder: str, partitioned: bool = False) -> None:
+    def add_partitions(self, df: DataFrame, layer: str, name: str, keys: dict[str, Column], earlier: dict[str, Column]) -> None:
+        """Store ``df`` under ``layer.name``, divided by ``keys``, replacing only the partitions that it has rows for.
+
+        Repeating a write after a stop therefore adds nothing twice.  If the
+        table was last written as a whole, its rows are first copied into
+        partitions with the keys ``earlier``, so they stay part of it.
+        """
+        layer, name = self.layer_name(layer), name.strip()
+        current = self._newest(layer, name)
+        folder = current if current and current.startswith(f"{name}-parts-") else f"{name}-parts-{uuid.uuid4().hex[:12]}"
+        path = f"{self.layer_path(layer)}/{folder}"
+        with compilable_methods(self.spark):
+            if folder != current:
+                # A file without rows gives the table its columns even if no batch has any row.
+                self.spark.createDataFrame([], df.schema).write.parquet(path)
+            if current and folder != current:
+                whole = self._load(f"{self.layer_path(layer)}/{current}")
+                whole.withColumns(earlier).write.mode("append").partitionBy(*earlier).parquet(path)
+            parts = df.withColumns(keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            parts.partitionBy(*keys).parquet(path)
+        self.publish(layer, name, folder)
+
+    def publish(self, layer: str, name: str, folder: str) -> None:
         """Make ``folder`` of the layer the current version of the table, also for later sessions."""
         layer, name = self.layer_name(layer), name.strip()
         path = f"{self.layer_path(layer)}/{folder}"
-        fs, marker = self._fs(f"{self._markers(layer, name)}/{time.time_ns():020d}.{folder}")
-        fs.create(marker).close()
+        if self._newest(layer, name) != folder:
+            fs, marker = self._fs(f"{self._markers(layer, name)}/{time.time_ns():020d}.{folder}")
+            fs.create(marker).close()
         self._written[layer, name] = path
         self.create_layers([layer])
         with _catalog_lock:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet LOCATION '{path}'")
-            if partitioned:
-                self.spark.sql(f"ALTER TABLE {self.qualified(layer, name)} RECOVER PARTITIONS")
+            options = "OPTIONS (recursiveFileLookup 'true')"
+            self.spark.sql(f"CREATE TABLE {self.qualified(layer, name)} USING parquet {options} LOCATION '{path}'")
 
     def _markers(self, layer: str, name: str) -> str:
         return f"{self.layer_path(layer)}/_current/{name}"
@@ -110,9 +132,21 @@ class Warehouse:
         layer, name = self.layer_name(layer), name.strip()
         if (layer, name) in self._written:
             return self._written[layer, name]
-        fs, folder = self._fs(self._markers(layer, name))
-        markers = sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
-        return f"{self.layer_path(layer)}/{markers[-1].partition('.')[2]}" if markers else None
+        folder = self._newest(layer, name)
+        return f"{self.layer_path(layer)}/{folder}" if folder else None
+
+    def _newest(self, layer: str, name: str) -> str | None:
+        """Folder name of the newest complete version, whichever run wrote it."""
+        names = self.folder_names(self._markers(layer, name))
+        return max(names).partition(".")[2] if names else None
+
+    def folder_names(self, path: str) -> list[str]:
+        """Names of the files and folders in ``path``; none if it does not exist."""
+        fs, folder = self._fs(path)
+        return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
@@ -120,7 +154,7 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         """Read a source or an earlier model by layer and name."""
         path = self.current_path(layer, name)
-        return self.spark.read.parquet(path) if path else self.spark.table(self.qualified(layer, name))
+        return self._load(path) if path else self.spark.table(self.qualified(layer, name))
 
     def row_count(self, layer: str, name: str) -> int:
         return self.read(layer, name).count()

@@ -37,11 +37,17 @@ SEED_SCHEMAS = {
 
 
 def read_seed_csv(spark: SparkSession, path: str, seed: str) -> DataFrame:
-    """Read a seed CSV with a header row, typed by the seed's schema (labels kept as written)."""
+    """Read a seed CSV with a header row, typed by the seed's schema (labels kept as written).
+
+    An empty field is NULL, two quotes are an empty text.
+    ."""
     return (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("nullValue", "\0")  # what an empty field becomes; the default would also take quoted ones
         .schema(SEED_SCHEMAS[seed])
         .csv(path)
     )

@@ -19,9 +19,10 @@ parse, so this reader works on text lines instead:
    and every non-empty field is valid for its column type; everything else
    (wrong field count, text in a number, comment lines) is a bad line, kept
    with its file and line number.
-4. Line numbers are only needed for bad lines, which are few: a per-block
-   table (first id, lines in earlier blocks of the file) is joined to them
-   alone.
+4. Line numbers are only needed for bad lines, which are few.  The parsed
+   lines are stored once, with their ids; from that stored result comes a
+   per-block table (first id, lines in earlier blocks of the file), which is
+   joined to the bad lines alone.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregrid.schemas import RAW_COLUMNS, RAW_FIELDS
+from faregrid.session import compilable_methods, scratch_folder
 
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DOUBLE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -86,30 +88,15 @@ def _numbered(target: DataFrame, lines: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", line_no)
 
 
-def _file_heads(lines: DataFrame, n_files: int) -> DataFrame:
-    """One row per file: the id of its first line and the header's column positions.
+def _file_headers(lines: DataFrame, n_files: int) -> DataFrame:
+    """One row per file: the column positions of its header, the first line.
 
     Only first blocks are aggregated, combined map-side, so the shuffle
     carries one partial row per file and task.
     """
-    heads = (
-        lines.filter(F.col("__block") == 0)
-        .groupBy("__path")
-        .agg(F.min("__id").alias("__head_id"), F.min_by("line", "__id").alias("__header"))
-    )
-    heads = heads.select("__path", "__head_id", *header_positions(F.col("__header")))
-    return F.broadcast(heads) if n_files <= MAX_BROADCAST_FILES else heads
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under ``path`` as ``(file_name, line_no, line)``.
-
-    The line keeps its text as stored (a final carriage return included).  A
-    ``file_name`` partition column (``file_name=<name>`` folders) names the
-    file when present; otherwise the file's own name does.
-    """
-    lines = _text_lines(spark, path)
-    return _numbered(lines, lines).select("file_name", "line_no", "line")
+    headers = lines.filter(F.col("__block") == 0).groupBy("__path").agg(F.min_by("line", "__id").alias("__header"))
+    headers = headers.select("__path", *header_positions(F.col("__header")))
+    return F.broadcast(headers) if n_files <= MAX_BROADCAST_FILES else headers
 
 
 def _strip_cr(c: Column) -> Column:
@@ -159,49 +146,57 @@ def _parse(raw: Column, dtype: T.DataType) -> Column:
     return raw
 
 
-def _parse_body(lines: DataFrame, heads: DataFrame) -> DataFrame:
-    """Data lines with typed columns and an ``__accepted`` flag (header and blank lines removed)."""
-    body = lines.join(heads, "__path", "left")
-    body = body.filter(F.col("__head_id").isNull() | (F.col("__id") != F.col("__head_id")))
-    body = body.filter(F.trim(_strip_cr(F.col("line"))) != "")
+def parse_lines(spark: SparkSession, path) -> DataFrame:
+    """Every line of the files under ``path`` (a folder or a list of files), with typed columns.
+
+    ``__accepted`` marks trips; for other lines ``line`` has the text.
+    """
+    lines = _text_lines(spark, path)
+    lines = lines.join(_file_headers(lines, len(lines.inputFiles())), "__path", "left")
     # All fields are cleaned by one higher-order function, so the cleaning
     # code exists once rather than once per column.
     fields = _split_fields(_strip_cr(F.col("line")))
-    body = body.withColumn("__fields", F.transform(fields, _clean_field))
+    body = lines.withColumn("__fields", F.transform(fields, _clean_field))
     body = body.withColumns({f"__raw_{c}": F.try_element_at("__fields", F.col(f"__pos_{c}")) for c in RAW_COLUMNS})
     body = body.withColumns({c: _parse(F.col(f"__raw_{c}"), t) for c, t in RAW_FIELDS})
     accepted = F.coalesce(F.col("__header_ok"), F.lit(False)) & (F.size("__fields") == len(RAW_COLUMNS))
     for c in RAW_COLUMNS:
         accepted = accepted & (F.col(f"__raw_{c}").isNull() | F.col(c).isNotNull())
-    return body.withColumn("__accepted", accepted)
+    # A header names its columns, so it never reads as a trip.
+    return body.withColumn("__accepted", accepted).select(
+        "__path", "__block", "__id", "file_name", "__accepted", F.when(~F.col("__accepted"), F.col("line")).alias("line"),
+        *[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS],
+    )
+
+
+def _stored(parsed: DataFrame) -> DataFrame:
+    """Parsed lines written to the shared scratch folder, so that their ids are those of one read."""
+    folder = scratch_folder(parsed.sparkSession, "parsed-lines")
+    with compilable_methods(parsed.sparkSession):
+        parsed.write.parquet(folder)
+    return parsed.sparkSession.read.parquet(folder)
+
+
+def _rejected(stored: DataFrame) -> DataFrame:
+    """``file_name, line_no, line`` of stored lines that are neither trips nor headers nor blank."""
+    rejected = stored.filter(~F.col("__accepted") & (F.trim(_strip_cr(F.col("line"))) != ""))
+    return _numbered(rejected, stored).filter("line_no > 1").select("file_name", "line_no", "line")
 
 
 def parse_files(spark: SparkSession, path) -> tuple[DataFrame, DataFrame]:
-    """Parse the CSV trip files under ``path`` (a folder or a list of files).
+    """Trip rows (the 19 raw columns and ``file_name``) and bad lines (``file_name, line_no, line``).
 
-    Returns the accepted trip rows (the 19 raw columns plus ``file_name``)
-    and the bad lines ``(file_name, line_no, line)``.  Both come from the
-    same plan; only the bad lines are joined to the per-block line offsets.
+    The files are parsed once, into a stored result that both are read from.
     """
-    lines = _text_lines(spark, path)
-    body = _parse_body(lines, _file_heads(lines, len(lines.inputFiles())))
-    rows = body.filter("__accepted").select(*[F.col(c).cast(t).alias(c) for c, t in RAW_FIELDS], "file_name")
-    rejected = body.filter(~F.col("__accepted")).select("__path", "__block", "__id", "file_name", "line")
-    bad = _numbered(rejected, lines).select("file_name", "line_no", "line")
-    return rows, bad
+    stored = _stored(parse_lines(spark, path))
+    return stored.filter("__accepted").select(*RAW_COLUMNS, "file_name"), _rejected(stored)
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Trip rows of every accepted data line, with the 19 raw columns and types."""
-    return parse_files(spark, path)[0].drop("file_name")
+    return parse_lines(spark, path).filter("__accepted").select(*RAW_COLUMNS)
 
 
 def bad_lines(spark: SparkSession, path: str) -> DataFrame:
     """Non-header, non-blank lines that are not accepted, with file and line number."""
-    return parse_files(spark, path)[1]
-
-
-def scan_with_rejects(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Accepted trip rows and bad lines from one parse of the files."""
-    rows, bad = parse_files(spark, path)
-    return rows.drop("file_name"), bad
+    return _rejected(_stored(parse_lines(spark, path).drop(*RAW_COLUMNS)))

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over landing folders.
 
-* :func:`clean_stream` - raw Parquet batches in, canonical silver rows out,
-  through the exactly-once file sink; each row is judged alone, so there is
-  no state and late rows are kept like any other.
+* :func:`clean_stream` - raw Parquet batches in, rows of ``silver.stg_trips``
+  out; each row is judged alone, so there is no state and late rows are kept
+  like any other.
 * :func:`mart_stream` - raw batches in, one of the three marts kept current.
   The stream keeps per-group partial sums and counts in the state store
   (complete output mode, no watermark: a late row updates its own month
@@ -10,9 +10,10 @@
   full aggregate with exact means.  The groups are bounded by months x labels
   or by zones, so the state stays small however many trips arrive.
 * :func:`ingest_file_stream` - raw CSV files in, ``raw.taxi_trips`` rows out.
-  Each micro-batch names its new files; the batch parser reads exactly those
-  files, and rows and bad lines are written as partitions keyed by file, so
-  a micro-batch replayed after a restart rewrites the same partitions.
+  Each micro-batch names its new files; the batch parser reads exactly those.
+
+Rows are appended as one partition per micro-batch, so one that is replayed
+after a restart rewrites its partition.
 
 Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off; ``available_now`` runs process what has landed and stop.
@@ -20,13 +21,15 @@ left off; ``available_now`` runs process what has landed and stop.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.operators import marts
 from faregrid.operators.cleaning import clean_exact
+from faregrid.plans.ingest import BAD_LINES_TABLE, QUARANTINE_LAYER
 from faregrid.schemas import RAW_SCHEMA
 from faregrid.session import compilable_methods
 from faregrid.sources.catalog import Warehouse
@@ -50,18 +53,27 @@ def raw_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
+def _part(checkpoint: str, batch_id: int) -> Column:
+    """Partition of a micro-batch; streams with other checkpoint folders have others."""
+    return F.lit(f"s{zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
+
+
 def clean_stream(
     spark: SparkSession,
     landing: str,
-    silver_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Append the canonical silver rows of newly landed raw files to ``silver_path``."""
-    cleaned = clean_exact(raw_stream(spark, landing, files_per_batch))
-    writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_path)
-    return _run(spark, writer.outputMode("append"), available_now)
+    """Append the canonical silver rows of newly landed raw files to ``silver.stg_trips``."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        key = {"stream_batch": _part(checkpoint, batch_id)}
+        warehouse.add_partitions(clean_exact(batch), "silver", "stg_trips", key, {"stream_batch": F.lit("earlier")})
+
+    raw = raw_stream(spark, landing, files_per_batch)
+    return _run(spark, raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), available_now)
 
 
 MART_SPECS: dict[str, tuple[Callable, Callable, list[str], list[str]]] = {
@@ -99,7 +111,7 @@ def mart_stream(
     """Keep ``mart.<mart>`` current while raw trips land (stream-static lookup joins)."""
     label, finish, keys, measures = MART_SPECS[mart]
     labelled = label(clean_exact(raw_stream(spark, landing, files_per_batch)), lookups)
-    partials = labelled.groupBy(*keys).agg(*marts._partial_aggs(measures))
+    partials = labelled.groupBy(*keys).agg(*marts.partial_aggs(measures))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         warehouse.write(finish(batch), "mart", mart)
@@ -111,18 +123,18 @@ def mart_stream(
 def ingest_file_stream(
     spark: SparkSession,
     watched: str,
-    raw_path: str,
-    quarantine_path: str,
+    warehouse: Warehouse,
     checkpoint: str,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ):
-    """Land each new CSV file of ``watched`` once: rows to ``raw_path``, bad lines to quarantine."""
+    """Land each new CSV file of ``watched`` once: rows in ``raw.taxi_trips``, bad lines in ``quarantine.bad_trip_lines``."""
     # One row per new file: only the path is selected, so file contents are
     # not read by the stream itself; the batch parser reads each file once.
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .load(watched)
         .select("path")
     )
@@ -131,16 +143,10 @@ def ingest_file_stream(
         paths = sorted(r.path for r in batch.collect())
         if not paths:
             return
-        parsed, rejected = parse_files(spark, paths)
-        rows = parsed.withColumnRenamed("file_name", "source_file")
-        bad = rejected.withColumn("source_file", F.col("file_name"))
-        for df, path in ((rows, raw_path), (bad, quarantine_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_file")
-                .parquet(path)
-            )
+        rows, bad = parse_files(spark, paths)
+        key, earlier = {"stream_batch": _part(checkpoint, batch_id)}, {"stream_batch": F.lit("earlier")}
+        warehouse.add_partitions(rows.drop("file_name"), "raw", "taxi_trips", key, earlier)
+        warehouse.add_partitions(bad, QUARANTINE_LAYER, BAD_LINES_TABLE, key, earlier)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     return _run(spark, writer, available_now)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime
 
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from faregrid.operators.cleaning import clean_exact
 from faregrid.operators.marts import mart_monthly_summary
 from faregrid.plans.incremental import IncrementalRun
+from faregrid.plans.refresh import full_refresh
+from faregrid.schemas import RAW_COLUMNS
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.tables import lookups
+from faregrid.streaming.jobs import clean_stream, ingest_file_stream
 from tests.oracle import assert_same_rows
 from tests.test_functions import raw_rows
+from tests.test_trip_csv import COLUMNS, GOOD
 
 
 def _land(raw, landing, batch):
@@ -51,3 +56,38 @@ def test_batches_late_rows_and_replays(spark, sf0001):
     assert_same_rows(run.monthly_mart().collect(), expected_mart.collect(), "mart")
     months = {r.ride_month for r in run.monthly_mart().collect()}
     assert months == {datetime(2015, 1, 1), datetime(2015, 3, 1)}
+
+
+def test_batches_after_a_full_refresh_add_to_its_rows(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="faregrid-inc-")
+    lk = lookups(spark, sf0001)
+    wh = Warehouse(spark, root=f"{root}/wh")
+    refreshed, new = raw_rows(spark, {}, {}, {"VendorID": 2}), raw_rows(spark, {"total_amount": 20.0})
+    full_refresh(wh, refreshed, lk)
+    run = IncrementalRun(wh, f"{root}/landing", lk["vendor_lookup"], lk["rate_lookup"])
+    _land(new, f"{root}/landing", 7)
+    assert run.run() == [7]
+    run.process(7)
+    expected = clean_exact(refreshed.union(new))
+    assert_same_rows(spark.table("silver.stg_trips").collect(), expected.collect(), "silver by name")
+    assert_same_rows(spark.table("gold.fct_trips").collect(), expected.collect(), "fact by name")
+    mart = mart_monthly_summary(expected, lk["vendor_lookup"], lk["rate_lookup"])
+    assert_same_rows(spark.table("mart.mart_monthly_summary").collect(), mart.collect(), "mart by name")
+
+
+def test_streams_append_to_their_named_tables(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="faregrid-stream-")
+    wh = Warehouse(spark, root=f"{root}/wh")
+    first, second = raw_rows(spark, {"passenger_count": 0}), raw_rows(spark, {}, {})
+    for part in (first, second, second):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        clean_stream(spark, f"{root}/landing", wh, f"{root}/checkpoint")
+    assert_same_rows(spark.table("silver.stg_trips").collect(), clean_exact(second.union(second)).collect(), "silver")
+
+    os.makedirs(f"{root}/files")
+    for name in "ab":  # made-up trip files: one trip, and in the second also a line that is none
+        with open(f"{root}/files/{name}.csv", "w") as f:
+            f.write("\n".join([COLUMNS, GOOD] + ["no trip"] * (name == "b")))
+        ingest_file_stream(spark, f"{root}/files", wh, f"{root}/ingest")
+    assert spark.table("raw.taxi_trips").columns == RAW_COLUMNS and spark.table("raw.taxi_trips").count() == 2
+    assert [tuple(r) for r in spark.table("quarantine.bad_trip_lines").collect()] == [("b.csv", 3, "no trip")]

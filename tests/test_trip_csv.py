@@ -56,7 +56,7 @@ def test_files_with_odd_headers_and_damaged_lines(spark):
     )
     _write(folder, "c.csv", [REORDERED, "5,Y,2,2015-06-01 10:00:00,2015-06-01 10:30:00,1,3.5,-73.9,40.7,-73.9,40.7,2,20,0,0.5,0,0,0.3,20.8"])
 
-    rows, bad = trip_csv.scan_with_rejects(spark, folder)
+    rows, bad = trip_csv.parse_files(spark, folder)
     rows = rows.collect()
     assert len(rows) == 4
     b = [r for r in rows if r.VendorID is None][0]
@@ -68,3 +68,18 @@ def test_files_with_odd_headers_and_damaged_lines(spark):
     assert sum(1 for r in rows if r.total_amount == 14.0) == 2
     got = sorted((r.file_name, r.line_no) for r in bad.collect())
     assert got == [("a.csv", 5), ("a.csv", 6), ("a.csv", 7), ("b.csv", 3), ("b.csv", 4), ("b.csv", 5)]
+
+
+def test_line_numbers_hold_with_many_blocks_and_many_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="faregrid-csv-")
+    # Made-up damaged lines: one with very many quotes, one with a stray quote in a number.
+    lines = [COLUMNS] + [GOOD] * 300 + ['"' * 100_001, GOOD[:-2] + '1"4', GOOD + '"'] + [GOOD] * 50 + ["no trip"]
+    _write(folder, "a.csv", lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows, bad = trip_csv.parse_files(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows.count() == 352
+    assert sorted(r.line_no for r in bad.collect()) == [302, 355]
