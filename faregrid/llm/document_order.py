@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.llm.frames import rows_with_ids, stored
@@ -12,21 +12,24 @@ RANGE_ROWS = 2_000
 MAX_RANGES = 100_000
 
 
-def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(documents: DataFrame, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``documents`` with ``next_<column>`` from the document with the next larger ``doc_id`` (after the largest: the smallest).
 
     Ids are dealt into ranges.  Within a range the next row follows in order;
     only the last one looks up the first row of the next range that has any.
+    ``derived`` columns are added to each row and its next one.
     Repeated rows of an id follow each other in the order of ``columns``.
     Rows without ``doc_id`` come before all others.
     """
+    derived = derived or {}
     ids = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     if not ids[2]:
-        return documents.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        documents = documents.withColumns(derived)
+        return documents.select("*", *[F.col(c).alias(f"next_{c}") for c in [*columns, *derived]])
     low, high = ids[0] or 0, ids[1] or 0
     width = max(1, (high - low + 1) // min(MAX_RANGES, ids[2] // RANGE_ROWS + 1))
     place = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
-    ranged = documents.withColumn("id_range", place)
+    ranged = documents.withColumns(derived).withColumn("id_range", place)
 
     firsts = documents.select("doc_id").withColumn("id_range", place).groupBy("id_range").agg(F.min("doc_id").alias("first_id"))
     around = Window.orderBy("id_range")
@@ -34,10 +37,13 @@ def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     firsts = firsts.withColumn("doc_id", F.coalesce(F.lead("first_id").over(around), start)).select("id_range", "doc_id")
     firsts = stored(firsts, "id-ranges")
     heads = rows_with_ids(documents.select("doc_id", *columns), firsts.select("doc_id"), firsts.count())
-    heads = heads.groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("head"))
+    # Derived here, so only for the few rows that were looked up.
+    heads = heads.groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("head")).select("doc_id", "head.*").withColumns(derived)
+    every = [*columns, *derived]
+    heads = heads.select("doc_id", F.struct(*every).alias("head"))
     heads = firsts.join(heads, "doc_id", "left").select("id_range", "head")
 
     order = Window.partitionBy("id_range").orderBy("doc_id", *columns)
-    rows = ranged.withColumn("following", F.lead(F.struct(*columns)).over(order)).join(heads, "id_range", "left")
+    rows = ranged.withColumn("following", F.lead(F.struct(*every)).over(order)).join(heads, "id_range", "left")
     following = F.coalesce("following", "head")
-    return rows.select(*documents.columns, *[following[c].alias(f"next_{c}") for c in columns])
+    return rows.select(*documents.columns, *derived, *[following[c].alias(f"next_{c}") for c in every])

@@ -73,7 +73,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose second half comes from the next document."""
     texts = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("spots", fingerprint("text")), ["text", "spots"])
+    pairs = with_next(texts, ["text"], {"spots": fingerprint("text")})
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
