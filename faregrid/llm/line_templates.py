@@ -5,9 +5,10 @@ of tokens and by their leading tokens.  In a leaf, a token that is frequent at
 its position is constant; other tokens, and all with digits, are variable
 fields.  Lines with the same constants share a template.
 
-A template counts how many different surroundings it occurs in, so that lines
-of copied documents are not taken for boilerplate.  The surroundings of a line
-are one other line of its text, picked by a hash that depends on the line.
+A template counts in how many unrelated texts it occurs.  Near copies of a
+document count once, so its lines are not taken for boilerplate, however many
+copies there are.  Texts are near copies if they have most of their words in
+common; a text with some lines of boilerplate and a line of its own is not one.
 """
 
 from __future__ import annotations
@@ -15,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.frames import MAX_BROADCAST_IDS, stored
+from faregrid.llm.components import connected_components
+from faregrid.llm.frames import MAX_BROADCAST_IDS, rows_with_ids, stored
 
 #: Leading tokens that lead to a leaf, after the number of tokens.
 DEPTH = 3
-#: Lines of a text that can stand for the surroundings of the others.
-SKETCH_LINES = 8
-#: A neighbouring line counts by its first characters, which edited copies of a document mostly share.
-START_CHARS = 20
+#: Texts are compared on so many of their words, those with the smallest hashes.
+SKETCH_WORDS = 128
+#: Each text is compared with one other for each of so many parts of its sketch.
+BANDS = 8
+#: Share of common words from which texts are near copies.
+COPY_LIKENESS = 0.8
 
 
 def _masked(token: Column) -> Column:
@@ -30,50 +34,81 @@ def _masked(token: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``text_key, line, tokens, leaf, around`` for each line of each text."""
-    hashes = F.transform(F.split("text", "\n"), lambda l: F.xxhash64(F.substring(l, 1, START_CHARS)))
-    texts = documents.filter("text is not null").select(
-        F.xxhash64("text").alias("text_key"),
-        F.split("text", "\n").alias("lines"),
-        F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH_LINES).alias("sketch"),
-    )
-    rows = texts.select("text_key", "sketch", F.posexplode("lines").alias("line", "content"))
-    rows = rows.select("text_key", "line", "sketch", F.xxhash64(F.substring("content", 1, START_CHARS)).alias("own"), F.split(F.trim("content"), " ").alias("tokens"))
-    other = F.filter("sketch", lambda o: o != F.col("own"))
+    """``text_key, line, tokens, leaf`` for each line of each text."""
+    texts = documents.filter("text is not null").select(F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+    rows = texts.select("text_key", F.posexplode("lines").alias("line", "content"))
+    rows = rows.select("text_key", "line", F.split(F.trim("content"), " ").alias("tokens"))
     leading = [_masked(F.try_element_at("tokens", F.lit(i + 1))) for i in range(DEPTH)]
-    return rows.select(
-        "text_key", "line", "tokens",
-        F.xxhash64(F.size("tokens"), *leading).alias("leaf"),
-        F.array_min(F.transform(other, lambda o: F.xxhash64(o, "own"))).alias("around"),
-    )
+    return rows.select("text_key", "line", "tokens", F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
+
+
+def _sketches(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """``text_key, sketch`` of the texts in ``keys``."""
+    count = keys.count()
+    texts = rows_with_ids(documents.select(F.xxhash64("text").alias("text_key"), "text"), keys, count, "text_key")
+    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))
+    sketch = F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
+    return stored(texts.select("text_key", sketch.alias("sketch")).groupBy("text_key").agg(F.first("sketch").alias("sketch")), "sketches")
+
 
+def _alike(pairs: DataFrame, sketches: DataFrame, share: float) -> DataFrame:
+    """The ``pairs`` (a, b) of texts that have ``share`` of their words in common."""
+    both = pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
+    both = both.withColumn("every", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH_WORDS))
+    common = F.size(F.array_intersect(F.array_intersect("every", "sa"), F.col("sb")))
+    return both.filter(common >= share * F.size("every")).drop("sa", "sb", "every")
 
-def recurring_lines(documents: DataFrame, min_surroundings: int = 10, min_tokens: int = 3, min_share: float = 0.4) -> DataFrame:
+
+def _copy_groups(sketches: DataFrame) -> DataFrame:
+    """``text_key, copy_of`` of the texts that are near copies of one with a smaller key.
+
+    Near copies mostly agree in the two smallest hashes of a part of their
+    sketches.  Of the texts that do, each is compared with the first only, so
+    the work grows with the number of texts whatever the size of a group.
+    """
+    part = lambda i: F.slice(F.filter("sketch", lambda h: F.pmod(h, F.lit(BANDS)) == i), 1, 2)
+    bands = F.array(*[F.when(F.size(part(i)) > 0, F.xxhash64(F.lit(i), part(i))) for i in range(BANDS)])
+    posted = stored(sketches.select("text_key", F.explode(bands).alias("band")).filter("band is not null"), "bands")
+    firsts = posted.groupBy("band").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).filter("n > 1").select("band", "b")
+    firsts = stored(firsts, "band-firsts")
+    few = firsts.count() <= MAX_BROADCAST_IDS
+    pairs = posted.join(F.broadcast(firsts) if few else firsts, "band").filter("text_key != b").select(F.col("text_key").alias("a"), "b")
+    links = stored(_alike(pairs.distinct(), sketches, COPY_LIKENESS).select("a", "b"), "copies")
+    return connected_components(links).toDF("text_key", "copy_of")
+
+
+def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3) -> DataFrame:
     """``text_key, line``: the lines (from 0) of each text, keyed by its xxhash64, that are boilerplate.
 
     A template is boilerplate if it has ``min_tokens`` tokens, at least half
-    of them constant, and occurs in ``min_surroundings`` different
-    surroundings, which are ``min_share`` of the different texts that have it.
+    of them constant, and occurs in ``min_texts`` texts that are not near
+    copies of each other.
     """
     lines = _lines(documents).filter(F.size("tokens") >= min_tokens)
-    leaves = lines.select("leaf", "around").distinct().groupBy("leaf").count().filter(F.col("count") >= min_surroundings)
+    leaves = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().filter(F.col("count") >= min_texts)
     leaves = stored(leaves.select("leaf"), "leaves")
     few = leaves.count() <= MAX_BROADCAST_IDS
     busy = stored(lines.join(F.broadcast(leaves) if few else leaves, "leaf", "left_semi").distinct(), "lines")
 
-    tokens = busy.select("text_key", "line", "leaf", "around", F.posexplode("tokens").alias("place", "token"))
+    tokens = busy.select("text_key", "line", "leaf", F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("token", _masked(F.col("token")))
-    constants = tokens.filter("token != '<*>'").groupBy("leaf", "place", "token").count().filter(F.col("count") >= min_surroundings)
+    constants = tokens.filter("token != '<*>'").groupBy("leaf", "place", "token").count().filter(F.col("count") >= min_texts)
     marked = tokens.join(constants, ["leaf", "place", "token"], "left").withColumn("constant", F.col("count").isNotNull())
     part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(0)
-    templates = marked.groupBy("text_key", "line", "leaf", "around").agg(
+    templates = marked.groupBy("text_key", "line", "leaf").agg(
         F.bit_xor(part).alias("template"), F.avg(F.col("constant").cast("int")).alias("share")
     )
     templates = stored(templates.filter("share >= 0.5").drop("share"), "templates")
-    spread = templates.groupBy("leaf", "template", "around").agg(F.count("*").alias("n"))
-    spread = spread.groupBy("leaf", "template").agg(F.count("around").alias("around"), F.sum("n").alias("texts"))
-    dropped = spread.filter((F.col("around") >= min_surroundings) & (F.col("around") >= min_share * F.col("texts")))
-    return templates.join(dropped.select("leaf", "template"), ["leaf", "template"]).select("text_key", "line")
+
+    template = ["leaf", "template"]
+    places = templates.select(*template, "text_key").distinct()
+    shared = places.groupBy(*template).count().filter(F.col("count") >= min_texts).select(*template)
+    places = stored(places.join(shared, template), "places")
+    sketches = _sketches(documents, stored(places.select("text_key").distinct(), "texts"))
+    placed = places.join(_copy_groups(sketches), "text_key", "left").withColumn("copy_of", F.coalesce("copy_of", "text_key"))
+    spread = placed.select(*template, "copy_of").distinct().groupBy(*template).count()
+    dropped = spread.filter(F.col("count") >= min_texts).select(*template)
+    return templates.join(dropped, template).select("text_key", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, **limits) -> DataFrame:

@@ -115,6 +115,22 @@ def test_boilerplate_with_variable_field_goes_but_copies_stay(spark):
     assert out[60] is None and out[61] == ""
 
 
+def test_block_of_boilerplate_goes_and_edited_copies_stay(spark):
+    rng = random.Random(11)
+    line = lambda: " ".join(words(rng, 12))
+    blocks = [[line() for _ in range(5)] for _ in range(4)]
+    own = [line() for _ in range(80)]
+    article = words(rng, 80)
+    edited = []
+    for i in range(40):
+        copy = list(article)
+        copy[rng.randrange(80)] = f"changed{'abcdefghij'[i % 10]}{'klmn'[i // 10]}"
+        edited.append("\n".join(" ".join(copy[k : k + 16]) for k in range(0, 80, 16)))
+    df = documents(spark, ["\n".join([*blocks[i % 4], own[i]]) for i in range(80)] + edited)
+    out = {r.doc_id: r.text for r in drop_recurring_lines(df).collect()}
+    assert [out[i] for i in range(120)] == own + edited
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     texts = [" ".join(["w"] * rng.randint(1, 80)) for _ in range(300)] + [None, ""]
