@@ -27,6 +27,10 @@ SKETCH_WORDS = 128
 BANDS = 8
 #: Share of common words from which texts are near copies.
 COPY_LIKENESS = 0.8
+#: Share from which two texts are versions of one document, so a passage in both need not be boilerplate.
+VERSION_LIKENESS = 0.5
+#: A passage with so many constant tokens does not recur by chance: two unrelated texts are enough.
+PASSAGE_TOKENS = 50
 
 
 def _masked(token: Column) -> Column:
@@ -77,37 +81,63 @@ def _copy_groups(sketches: DataFrame) -> DataFrame:
     return connected_components(links).toDF("text_key", "copy_of")
 
 
+def _texts_needed(constants: Column, min_texts: int, min_tokens: int) -> Column:
+    """How many texts must have a template: ``min_texts`` for the shortest, down to 2 for a passage."""
+    fall = (min_texts - 2) / max(1, PASSAGE_TOKENS - min_tokens)
+    return F.greatest(F.lit(min(2, min_texts)), F.ceil(min_texts - F.greatest(constants - min_tokens, F.lit(0)) * fall))
+
+
+def _in_unrelated_texts(few: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``leaf, template`` of those in as many unrelated texts as they need.
+
+    ``few`` has ``leaf, template, needed, text_key`` with less than
+    ``min_texts`` texts a template, so all pairs of these can be compared.
+    """
+    template = ["leaf", "template"]
+    pairs = few.select(*template, F.col("text_key").alias("a")).join(few.select(*template, F.col("text_key").alias("b")), template)
+    versions = _alike(pairs.filter("a > b"), sketches, VERSION_LIKENESS).select(*template, F.col("a").alias("text_key")).distinct()
+    unrelated = few.join(versions, [*template, "text_key"], "left_anti").groupBy(*template, "needed").count()
+    return unrelated.filter("count >= needed").select(*template)
+
+
 def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3) -> DataFrame:
     """``text_key, line``: the lines (from 0) of each text, keyed by its xxhash64, that are boilerplate.
 
     A template is boilerplate if it has ``min_tokens`` tokens, at least half
     of them constant, and occurs in ``min_texts`` texts that are not near
-    copies of each other.
+    copies of each other.  The more constant tokens it has, the fewer texts are
+    enough; these must then differ in most of their words.
     """
+    needed = lambda constants: _texts_needed(constants, min_texts, min_tokens)
     lines = _lines(documents).filter(F.size("tokens") >= min_tokens)
-    leaves = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().filter(F.col("count") >= min_texts)
+    leaves = lines.select("leaf", F.size("tokens").alias("n_tokens"), "text_key").distinct().groupBy("leaf", "n_tokens").count().filter(F.col("count") >= needed(F.col("n_tokens")))
     leaves = stored(leaves.select("leaf"), "leaves")
     few = leaves.count() <= MAX_BROADCAST_IDS
     busy = stored(lines.join(F.broadcast(leaves) if few else leaves, "leaf", "left_semi").distinct(), "lines")
 
-    tokens = busy.select("text_key", "line", "leaf", F.posexplode("tokens").alias("place", "token"))
+    tokens = busy.select("text_key", "line", "leaf", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("token", _masked(F.col("token")))
-    constants = tokens.filter("token != '<*>'").groupBy("leaf", "place", "token").count().filter(F.col("count") >= min_texts)
+    constants = tokens.filter("token != '<*>'").groupBy("leaf", "n_tokens", "place", "token").count()
+    constants = constants.filter(F.col("count") >= needed(F.col("n_tokens"))).drop("n_tokens")
     marked = tokens.join(constants, ["leaf", "place", "token"], "left").withColumn("constant", F.col("count").isNotNull())
     part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(0)
     templates = marked.groupBy("text_key", "line", "leaf").agg(
-        F.bit_xor(part).alias("template"), F.avg(F.col("constant").cast("int")).alias("share")
+        F.bit_xor(part).alias("template"), F.avg(F.col("constant").cast("int")).alias("share"),
+        needed(F.sum(F.col("constant").cast("int"))).alias("needed"),
     )
     templates = stored(templates.filter("share >= 0.5").drop("share"), "templates")
 
     template = ["leaf", "template"]
-    places = templates.select(*template, "text_key").distinct()
-    shared = places.groupBy(*template).count().filter(F.col("count") >= min_texts).select(*template)
+    places = templates.select(*template, "needed", "text_key").distinct()
+    shared = places.groupBy(*template, "needed").count().filter("count >= needed").select(*template)
     places = stored(places.join(shared, template), "places")
     sketches = _sketches(documents, stored(places.select("text_key").distinct(), "texts"))
     placed = places.join(_copy_groups(sketches), "text_key", "left").withColumn("copy_of", F.coalesce("copy_of", "text_key"))
-    spread = placed.select(*template, "copy_of").distinct().groupBy(*template).count()
-    dropped = spread.filter(F.col("count") >= min_texts).select(*template)
+    groups = stored(placed.groupBy(*template, "needed", "copy_of").agg(F.min("text_key").alias("text_key")), "groups")
+    spread = stored(groups.groupBy(*template, "needed").count().filter("count >= needed"), "spread")
+    many = F.col("count") >= min_texts
+    few = stored(groups.join(spread.filter(~many).select(*template), template).drop("copy_of"), "few")
+    dropped = spread.filter(many).select(*template).union(_in_unrelated_texts(few, sketches))
     return templates.join(dropped, template).select("text_key", "line")
 
 

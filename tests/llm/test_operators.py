@@ -131,6 +131,17 @@ def test_block_of_boilerplate_goes_and_edited_copies_stay(spark):
     assert [out[i] for i in range(120)] == own + edited
 
 
+def test_long_passage_in_two_unrelated_texts_goes(spark):
+    rng = random.Random(12)
+    text = lambda n: " ".join(words(rng, n))
+    passage, short, article = text(60), text(8), [text(60), text(60)]
+    own = [text(90) for _ in range(4)]
+    versions = ["\n".join([*article, text(20)]) for _ in range(2)]
+    df = documents(spark, [f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", f"{own[2]}\n{short}", f"{short}\n{own[3]}", *versions])
+    out = {r.doc_id: r.text for r in drop_recurring_lines(df).collect()}
+    assert [out[i] for i in range(6)] == [own[0], own[1], f"{own[2]}\n{short}", f"{short}\n{own[3]}", *versions]
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     texts = [" ".join(["w"] * rng.randint(1, 80)) for _ in range(300)] + [None, ""]
