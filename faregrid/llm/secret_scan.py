@@ -42,18 +42,26 @@ FEATURES = (
 
 
 def findings(documents: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id, finding, start_char, before, after`` and the features of each different candidate in each text.
+    """``doc_id, finding, start_char, before, after`` and the features of every place of each candidate in each text.
 
     ``path`` names the column that says where a document comes from.  Null and
     empty texts have no findings.
     """
-    found = documents.select(
-        "doc_id", "text", F.col(path).alias("path"), F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), 1))).alias("raw")
+    # The pieces between matches and the matches take turns; their lengths add up to the places.
+    matches = F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), 1)
+    found = documents.select("doc_id", "text", F.col(path).alias("path"), matches.alias("matches")).filter(F.size("matches") > 0)
+    found = found.withColumn("pieces", F.split("text", CANDIDATE, -1))
+    ends = F.aggregate(
+        F.arrays_zip("pieces", "matches"),
+        F.array(F.lit(0)),
+        lambda at, m: F.concat(at, F.array(F.element_at(at, -1) + F.length(m["pieces"]) + F.coalesce(F.length(m["matches"]), F.lit(0)))),
     )
+    found = found.withColumn("ends", ends).select("doc_id", "text", "path", "ends", F.posexplode("matches").alias("i", "raw"))
+    found = found.withColumn("raw_start", F.get("ends", F.col("i") + 1) - F.length("raw"))
     # "name=value" is one run of characters; the name belongs to the words before the value.
     name = F.regexp_extract("raw", r"^([A-Za-z_-]{2,30}=)[^=]", 1)
     found = found.withColumn("name", name).withColumn("finding", F.substr("raw", F.length("name") + 1))
-    found = found.withColumn("start_char", F.instr("text", F.col("raw")) - 1 + F.length("name"))
+    found = found.withColumn("start_char", F.col("raw_start") + F.length("name"))
     found = found.withColumn("before", F.substr("text", F.greatest(F.col("start_char") - NEAR_CHARS + 1, F.lit(1)), F.least(F.lit(NEAR_CHARS), F.col("start_char"))))
     found = found.withColumn("after", F.substr("text", F.col("start_char") + F.length("finding") + 1, F.lit(NEAR_CHARS)))
     return found.select("doc_id", "finding", "start_char", "before", "after", "path").select("*", *_features())

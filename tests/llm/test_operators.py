@@ -243,3 +243,13 @@ def test_secret_filter_on_held_out_findings(spark):
     model = train_filter(found.filter("doc_id < 80").selectExpr("*", "1 - doc_id % 2 AS label"))
     assert {r.doc_id for r in secrets(found, model).collect()} == set(range(0, 160, 2))
     assert secrets(found, train_filter(found.limit(0).selectExpr("*", "1 AS label"))).count() == found.count()
+
+
+def test_every_place_of_a_candidate_is_found(spark):
+    # A made-up token, first mentioned harmlessly, then assigned.
+    token = "ab12cd34ef56ab78"
+    text = f"é😀 see {token} here\ntoken = {token}\npassword={token} x{token}"
+    rows = findings(documents(spark, [text, token, None, ""])).orderBy("doc_id", "start_char").collect()
+    assert [(r.doc_id, r.start_char) for r in rows] == [(0, 7), (0, 37), (0, 63), (0, 80), (1, 0)]
+    assert all(text[r.start_char :].startswith(r.finding) for r in rows[:4])
+    assert [r.named_secret for r in rows] == [0, 1, 1, 0, 0]
