@@ -14,7 +14,7 @@ from faregrid.llm.near_duplicates import near_duplicates
 from faregrid.llm.page_text import extract_pages
 from faregrid.llm.quality_ranking import score_documents, train
 from faregrid.llm.source_mixing import mix_sources
-from faregrid.llm.spot_signatures import fingerprint, likeness
+from faregrid.llm.spot_signatures import fingerprint, likeness, shown
 from faregrid.llm.token_counts import count_tokens
 from faregrid.sources.tables import read_table
 
@@ -79,7 +79,6 @@ def fingerprint_changes(spark: SparkSession, folder: str) -> DataFrame:
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
     pairs = pairs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "spots", "next_spots")
     pairs = pairs.withColumn("edited_spots", fingerprint("edited"))
-    shown = lambda spots: F.array_join(F.transform(spots, lambda s: F.hex(s.cast("long") + 2**31)), " ")
     return pairs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         shown("spots").alias("fingerprint"), shown("edited_spots").alias("edited_fingerprint"),

@@ -22,8 +22,8 @@ ANCHORS = "a an and is of the to was das der die ist und de el es est et la las
 _BY_FIRST_LETTER = "|".join(f"{k}(?:{'|'.join(w[1:] for w in words)})" for k, words in groupby(sorted(ANCHORS), key=lambda w: w[0]))
 #: Content words in a chain.
 CHAIN = 2
-#: A fingerprint keeps so many of the smallest signatures; the likeness of longer ones is an estimate.
-KEPT = 128
+#: A fingerprint is shown with so many of its smallest signatures.
+SHOWN = 128
 
 
 def spot_signatures(text: Column | str) -> Column:
@@ -55,19 +55,20 @@ def _chains(runs: Column) -> Column:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The ``KEPT`` smallest signatures."""
-    return F.slice(spot_signatures(text), 1, KEPT)
+    """All signatures of a text, for ``likeness``."""
+    return spot_signatures(text)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Jaccard likeness of two fingerprints, 0 to 1; two empty ones are alike.
+def shown(spots: Column | str) -> Column:
+    """A fingerprint as text: its smallest signatures, then a hash of all of them."""
+    first = F.transform(F.slice(spots, 1, SHOWN), lambda s: F.hex(s.cast("long") + 2**31))
+    return F.array_join(F.concat(first, F.array(F.hex(F.xxhash64(spots)))), " ")
 
-    Fingerprints cut at ``KEPT`` signatures are compared on the smallest
-    ``KEPT`` of both, which estimates the likeness of the full sets.
-    """
-    both = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(both, a), b))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two fingerprints, 0 to 1; two empty ones are alike."""
+    both = F.size(F.array_union(a, b))
+    return F.when(both == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / both)
 
 
 def similar_documents(documents: DataFrame, percent: int = 80) -> DataFrame:

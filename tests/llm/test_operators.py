@@ -19,7 +19,7 @@ from faregrid.llm.page_text import extract_pages, main_text, minimum_cut
 from faregrid.llm.quality_ranking import score_documents, train
 from faregrid.llm.secret_scan import findings, secrets, train_filter
 from faregrid.llm.source_mixing import mix_sources, mixed_documents
-from faregrid.llm.spot_signatures import fingerprint, likeness, similar_documents
+from faregrid.llm.spot_signatures import fingerprint, likeness, shown, similar_documents
 from faregrid.llm.token_counts import count_tokens
 
 # A column that clashes with names the operators use inside.
@@ -232,6 +232,15 @@ def test_spot_signatures(spark):
     assert {r.doc_id: r.near > 0.8 for r in rows} == {0: True, 1: True, 2: False, 3: False, 4: True, 5: False}
 
 
+def test_likeness_of_long_texts_is_exact(spark):
+    content = [f"w{i}x" for i in range(500)]
+    text = lambda changed: " ".join(f"the {'other' if i in changed else ''}{w} end" for i, w in enumerate(content))
+    df = spark.createDataFrame([(text(()), text({i})) for i in range(0, 500, 50)], "a string, b string")
+    df = df.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    rows = df.select(likeness(df.a, df.b).alias("near"), (shown("a") == shown("b")).alias("same")).collect()
+    assert {(r.near, r.same) for r in rows} == {(499 / 501, False)}
+
+
 def test_secret_filter_on_held_out_findings(spark):
     rng = random.Random(10)
     digits = lambda alphabet, n: "".join(rng.choices(alphabet, k=n))
