@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregrid.llm.byte_bpe import decode_documents, encode_documents
 from faregrid.llm.decontamination import find_passages
 from faregrid.llm.document_order import with_next
 from faregrid.llm.line_templates import drop_recurring_lines
+from faregrid.llm.manifest import manifest, row_digest
 from faregrid.llm.near_duplicates import near_duplicates
 from faregrid.llm.page_text import extract_pages
+from faregrid.llm.phrase_mining import mine_phrases
 from faregrid.llm.quality_ranking import score_documents, train
 from faregrid.llm.source_mixing import mix_sources
 from faregrid.llm.spot_signatures import fingerprint, likeness, shown
@@ -85,3 +88,41 @@ def fingerprint_changes(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
         likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
     )
+
+
+def document_token_ids(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to.
+
+    ``ranks`` defaults to a file in the folder that TOKENIZER_DIR names.
+    """
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = decode_documents(encode_documents(read_table(spark, folder, "documents"), path), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against rows of which some have a wrong length.
+
+    One in seven documents, by checksum of the id, is presented with ``n_chars`` off by one.
+    """
+    documents = read_table(spark, folder, "documents")
+    wrong = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    length = F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = documents.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("item"),
+        row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+        row_digest("doc_id", "source", "lang", length, "text").alias("presented"),
+    )
+    return manifest(leaves).select(
+        F.col("item").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language in the documents."""
+    return mine_phrases(read_table(spark, folder, "documents"))
