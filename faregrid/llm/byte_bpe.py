@@ -27,6 +27,13 @@ OVERLAP = 512
 MARGIN = 8
 
 
+def _portions(batches: Iterator[pa.Array], rows: int = 500) -> Iterator[pa.Array]:
+    """Fewer rows at a time, so that ids of few texts are held twice."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 @lru_cache(maxsize=4)
 def _encoding(ranks: str, pattern: str):
     """The tokenizer of a rank file, loaded once per worker."""
@@ -43,10 +50,10 @@ def encode(text: Column | str, ranks: str, pattern: str = PATTERN) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks, pattern)
-        for texts in batches:
-            found = [None if t is None else encoding.encode_to_numpy(t) for t in texts.to_pylist()]
+        for texts in _portions(batches):
+            found = [encoding.encode_to_numpy(t.as_py()).astype("int32") if t.is_valid else None for t in texts]
             ends = np.cumsum([0, *[0 if f is None else len(f) for f in found]], dtype="int32")
-            flat = np.concatenate([f for f in found if f is not None] or [np.zeros(0, "uint32")]).astype("int32")
+            flat = np.concatenate([f for f in found if f is not None] or [np.zeros(0, "int32")])
             missing = pa.array([f is None for f in found], "bool")
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=missing)
 
@@ -59,8 +66,9 @@ def decode(ids: Column | str, ranks: str, pattern: str = PATTERN) -> Column:
     @F.arrow_udf("binary")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks, pattern)
-        for rows in batches:
-            yield pa.array([None if r is None else encoding.decode_bytes(r) for r in rows.to_pylist()], "binary")
+        for rows in _portions(batches):
+            # One row at a time becomes Python numbers, which take far more memory.
+            yield pa.array([encoding.decode_bytes(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], "binary")
 
     return joined(ids)
 
