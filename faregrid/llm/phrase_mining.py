@@ -11,6 +11,7 @@ crowded bitmap, only lets more phrases into the second count, which is exact.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -26,11 +27,14 @@ from faregrid.llm.phrase_trie import PhraseTrie
 MAP_BITS = 1 << 27
 #: Bits in each binary that Spark's bitmap functions build.
 BUCKET_BITS = 32_768
-#: Characters whose words a task holds as arrays at a time, beyond which it starts anew after a whole text.
-SLICE_CHARS = 4_000_000
-#: Phrases that a task holds, and different words.
-MAX_PHRASES = 1_000_000
-MAX_WORDS = 2_000_000
+#: Characters, in whole texts, whose words a task holds as arrays at a time.
+SLICE_CHARS = 2_000_000
+#: Phrases and different words that a task holds; it starts anew after a slice that goes beyond.
+MAX_PHRASES = 300_000
+MAX_WORDS = 100_000
+#: Columns of a run, and rows that leave a task together.
+RUN = ["lang", "prefix", "phrase", "n"]
+RUN_ROWS = 20_000
 #: Parts that the phrases with the same first word are dealt into, as some words start very many.
 PARTS = 16
 
@@ -49,7 +53,7 @@ class Vocabulary(dict):
     def restart(self) -> None:
         self.clear()
         self.words: list[bytes] = []
-        self.hashes: list[int] = []
+        self.hashes = array("Q")
         self[b""], self[b"\n"]
 
     def __missing__(self, word: bytes) -> int:
@@ -139,30 +143,40 @@ def phrase_counts(
     bits = documents.sparkSession.sparkContext.broadcast(_frequent_map(texts, min_count, max_words, slice_chars))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, totals = Vocabulary(), Counter()
+        # Most words are rare, so those in the tries have numbers of their own.
+        vocabulary, known, totals = Vocabulary(), Vocabulary(), Counter()
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
 
         def spilled(keep: int) -> Iterator[pd.DataFrame]:
+            rows: list[tuple] = []
             for lang, trie in tries.items():
-                rows = []
                 for first, phrases in trie.spill(keep):
-                    prefix = vocabulary.words[first].decode()
-                    rows += [(lang, prefix, b" ".join([vocabulary.words[w] for w in p]).decode(), n) for p, n in phrases.items()]
-                yield pd.DataFrame(sorted(rows), columns=["lang", "prefix", "phrase", "n"])
+                    prefix = known.words[first].decode()
+                    rows += sorted((lang, prefix, b" ".join([known.words[w] for w in p]).decode(), n) for p, n in phrases.items())
+                    if len(rows) >= RUN_ROWS:
+                        yield pd.DataFrame(rows, columns=RUN)
+                        rows.clear()
+            yield pd.DataFrame(rows, columns=RUN)
 
         for lang, numbers in _slices(batches, vocabulary, slice_chars):
             words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
             totals[lang] += int(is_word.sum())
+            is_word &= _is_set(bits.value, words)
+            is_pair &= _is_set(bits.value, pairs) & is_word[:-1] & is_word[1:]
+            found, which = np.unique(numbers[is_word], return_inverse=True)
+            numbers[is_word] = np.array([known[vocabulary.words[w]] for w in found], "int64")[which]
             trie = tries[lang]
-            for phrase, n in _phrases(numbers, is_word & _is_set(bits.value, words), is_pair & _is_set(bits.value, pairs), longest):
+            for phrase, n in _phrases(numbers, is_word, is_pair, longest):
                 trie.add(phrase, n)
-            if len(vocabulary) > max_words:  # numbers start anew, so nothing that uses them may stay
-                yield from spilled(0)
+            if len(vocabulary) > max_words:
                 vocabulary.restart()
+            if len(known) > max_words:  # numbers start anew, so no phrase may stay
+                yield from spilled(0)
+                known.restart()
             elif sum(map(len, tries.values())) > max_phrases:
                 yield from spilled(max_phrases // 2 // len(tries))
         yield from spilled(0)
-        yield pd.DataFrame([(lang, "", "", n) for lang, n in totals.items()], columns=["lang", "prefix", "phrase", "n"])
+        yield pd.DataFrame([(lang, "", "", n) for lang, n in totals.items()], columns=RUN)
 
     counted = texts.mapInPandas(runs, "lang string, prefix string, phrase string, n long")
     keys = ["lang", "prefix", "part"]
