@@ -74,10 +74,10 @@ def main(argv: list[str] | None = None) -> int:
         print(f"verdict: {rebuilt.verdict}")
         return 0 if rebuilt.verdict == "passed" else 1
     else:
-        lk = lookups(spark, args.lookups)
-        done = IncrementalRun(wh, args.landing, lk["vendor_lookup"], lk["rate_lookup"]).run()
-        print(f"batches processed: {done}")
-        return 0
+        outcomes = IncrementalRun(wh, args.landing, lookups(spark, args.lookups)).run()
+        for outcome in outcomes:
+            print(outcome)
+        return 0 if all(o.published for o in outcomes) else 1
     result.tables_df(spark).show(truncate=False)
     result.checks_df(spark).filter("NOT passed OR passed IS NULL").show(truncate=False)
     print(f"verdict: {result.verdict}")

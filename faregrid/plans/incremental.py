@@ -1,57 +1,144 @@
-"""Batch-incremental daily runs: clean only new raw batches, refresh only touched months.
-
-Raw trips land as numbered batches (``<landing>/ingest_batch=<n>/``).  One
-run processes every batch not yet recorded as done, in order, and for each:
-
-1. cleans the batch and adds it to ``silver.stg_trips`` as a partition;
-2. adds its kept rows to ``gold.fct_trips``, stored divided by pickup month
-   and, within a month, by batch - so a month that a late row touches, however
-   old, gains that row while other months stay untouched;
-3. recomputes the monthly summary rows of the months the batch touched, from
-   those months' fact partitions only (partition pruning), and replaces just
-   those months of ``mart.mart_monthly_summary``;
-4. records the batch as done.
-
-Every write replaces partitions that belong to the batch (or to months it
-touched, recomputed from scratch), so repeating a batch after a stop - at any
-step - writes the same partitions again and nothing is counted twice.  Rows
-that a full refresh stored before stay in the tables.
+"""Daily runs on newly delivered trips: check a batch, then publish it in the fact and all marts.
+
+For each batch the run
+
+1. cleans it and adds it to ``silver.stg_trips``;
+2. runs the silver and gold checks on its rows and on the dimensions.  A failed
+   gold check holds the batch back: the fact and the marts stay as they were;
+3. adds its rows to ``gold.fct_trips``, divided by pickup month, and their
+   partial sums to ``gold.trip_sums``;
+4. builds the three marts from the partial sums of all batches, so no trip is
+   read again, and runs the mart checks.  Of the monthly summary, only months
+   that the batch touches are written;
+5. adds the outcome to ``quality.batches`` and the failures of its checks to
+   ``quality.batch_checks``, where counts add up over batches.
+
+A batch that comes again, after a stop or with corrections, replaces the rows
+and sums that it brought before.  Rows of a full refresh stay in the tables.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict, dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faregrid.functions import month_start
 from faregrid.operators.cleaning import clean_exact
-from faregrid.operators.marts import mart_monthly_summary
-from faregrid.schemas import SILVER_COLUMNS
+from faregrid.operators.marts import trip_cube
+from faregrid.operators.projections import dimension_copy, fact_projection
+from faregrid.operators.quality import REPORT_SCHEMA, standard_checks
+from faregrid.plans.refresh import build_marts, together, trip_sums
 from faregrid.sources.catalog import Warehouse
+from faregrid.sources.seeds import seed_load
 
 log = logging.getLogger(__name__)
 
 BATCH_COLUMN = "ingest_batch"
-#: Batch number of the rows that a full refresh stored.
-REFRESHED = -1
-MONTH_KEY = "pickup_month"
-MART_MONTH_KEY = "ride_month_key"
-LOG_LAYER, LOG_TABLE = "silver", "stg_trips_batches_done"
+QUALITY_LAYER, BATCHES_TABLE, CHECKS_TABLE = "quality", "batches", "batch_checks"
+DIMENSIONS = ("dim_locations", "dim_vendor", "dim_rate")
+
+
+@dataclass(frozen=True)
+class BatchOutcome:
+    """What became of a batch; failed checks are those with failures above zero."""
+
+    batch: str
+    raw_rows: int
+    valid_rows: int
+    failed_silver_checks: int
+    failed_gold_checks: int
+    failed_mart_checks: int
+    published: bool
+
+
+OUTCOME = (
+    "batch string, raw_rows long, valid_rows long, failed_silver_checks long, "
+    "failed_gold_checks long, failed_mart_checks long, published boolean"
+)
+
+
+def load_dimensions(warehouse: Warehouse, seeds: dict[str, DataFrame], dated: date | None = None) -> None:
+    """Store the lookups, and the location dimension made from them, in gold."""
+    seed_load(warehouse, seeds, dated=dated)
+    warehouse.write(dimension_copy(warehouse.read("gold", "taxi_zones")), "gold", "dim_locations", dated)
+
+
+def _publish_marts(warehouse: Warehouse, months: set[str], dated: date | None) -> dict[str, DataFrame]:
+    """Bring the stored marts up to date with the fact, which changed in ``months``; returns them read back."""
+    marts = build_marts(warehouse)
+    monthly = marts.pop("mart_monthly_summary")
+    steps = [lambda: warehouse.replace_months(monthly, "mart", "mart_monthly_summary", F.to_date("ride_month"), months, dated)]
+    steps += [lambda name=name, mart=mart: warehouse.write(mart, "mart", name, dated) for name, mart in marts.items()]
+    for error in together(*steps):
+        if error:
+            raise error
+    return {name: warehouse.read("mart", name) for name in ("mart_monthly_summary", *marts)}
+
+
+def publish_batch(
+    warehouse: Warehouse, raw: DataFrame, batch: str, hold_back: bool = True, dated: date | None = None
+) -> BatchOutcome:
+    """Clean, check and publish the raw trips of one batch; see the module for the steps.
+
+    With ``hold_back=False`` failed checks are only reported.  ``dated`` is the
+    date of the new table versions, today by default.
+    """
+    spark, suites = warehouse.spark, standard_checks()
+    arrived, kept = Observation(), Observation()
+    cleaned = clean_exact(raw.observe(arrived, F.count(F.lit(1)).alias("n"))).observe(kept, F.count(F.lit(1)).alias("n"))
+    warehouse.add_batch(cleaned, "silver", "stg_trips", batch)
+    rows = warehouse.read("silver", "stg_trips", batch=batch)
+
+    gold = {"fct_trips": fact_projection(rows), **{t: warehouse.read("gold", t) for t in DIMENSIONS}}
+    report = suites["silver"].report(spark, {"stg_trips": rows}).union(suites["gold"].report(spark, gold)).collect()
+    failed = {layer: sum(not r.passed for r in report if r.layer == layer) for layer in ("silver", "gold")}
+    published = not (hold_back and failed["gold"])
+    mart_report = []
+    if published:
+        before = warehouse.current("gold", "fct_trips")
+        if before:
+            trip_sums(warehouse)  # of the rows so far
+        month = F.to_date(month_start("tpep_pickup_datetime"))
+        fact = warehouse.add_batch(fact_projection(rows), "gold", "fct_trips", batch, month, dated)
+        warehouse.add_batch(trip_cube(rows), "gold", "trip_sums", batch, dated=dated, note=fact.key)
+        touched = {p.month for version in (before, fact) if version for p in version.parts if p.batch == batch and p.month}
+        mart_report = suites["mart"].report(spark, _publish_marts(warehouse, touched, dated)).collect()
+
+    outcome = BatchOutcome(
+        batch, int(arrived.get["n"]), int(kept.get["n"]), failed["silver"], failed["gold"],
+        sum(not r.passed for r in mart_report), published,
+    )
+    checks = spark.createDataFrame(report + mart_report, REPORT_SCHEMA)
+    warehouse.add_batch(checks.withColumn("batch", F.lit(batch)), QUALITY_LAYER, CHECKS_TABLE, batch)
+    warehouse.add_batch(spark.createDataFrame([tuple(asdict(outcome).values())], OUTCOME), QUALITY_LAYER, BATCHES_TABLE, batch)
+    log.info("batch %s: %s", batch, "published" if published else "held back")
+    return outcome
+
+
+def batch_check_totals(warehouse: Warehouse) -> DataFrame:
+    """Failures of each fact check, added up over all batches, and the number of batches that failed it.
+
+    Only row counts add up: a value outside of the accepted ones counts once for each batch that has it.
+    """
+    checks = warehouse.read(QUALITY_LAYER, CHECKS_TABLE).filter("table_name IN ('stg_trips', 'fct_trips')")
+    totals = [F.sum("failures").alias("failures"), F.count_if(~F.col("passed")).alias("failed_batches")]
+    return checks.groupBy("layer", "table_name", "check_name", "column_name").agg(*totals)
 
 
 class IncrementalRun:
-    """State and steps of the incremental silver / gold / monthly-mart refresh."""
+    """Publishes the batches of a landing folder, ``<landing>/ingest_batch=<n>/``, in order and each once."""
 
-    def __init__(self, warehouse: Warehouse, landing: str, vendors: DataFrame, rates: DataFrame):
+    def __init__(self, warehouse: Warehouse, landing: str, seeds: dict[str, DataFrame], hold_back: bool = True):
         self.wh = warehouse
+        self.hold_back = hold_back
         self.spark = warehouse.spark
         self.landing = landing.rstrip("/")
-        self.vendors = vendors
-        self.rates = rates
-
-    # -- bookkeeping -------------------------------------------------------
+        if not all(warehouse.exists("gold", t) for t in (*DIMENSIONS, "payment_types")):
+            load_dimensions(warehouse, seeds)
 
     def landed_batches(self) -> list[int]:
         """Batch numbers present in the landing folder, by the names of its sub-folders."""
@@ -59,63 +146,16 @@ class IncrementalRun:
         return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COLUMN}="))
 
     def done_batches(self) -> set[int]:
-        path = self.wh.table_path(LOG_LAYER, LOG_TABLE)
-        return {int(r[0]) for r in self.spark.read.parquet(path).collect()} if self.wh.folder_names(path) else set()
-
-    def _mark_done(self, batch: int) -> None:
-        done = self.spark.createDataFrame([(batch,)], f"{BATCH_COLUMN} bigint")
-        done.write.mode("append").parquet(self.wh.table_path(LOG_LAYER, LOG_TABLE))
-
-    # -- steps -------------------------------------------------------------
+        """Batches published or held back; a held-back one is processed again only on request."""
+        return {int(b) for b in self.wh.batches(QUALITY_LAYER, BATCHES_TABLE) if b.isdigit()}
 
-    def clean_batch(self, batch: int) -> None:
-        kept = clean_exact(self.spark.read.parquet(f"{self.landing}/{BATCH_COLUMN}={batch}"))
-        self.wh.add_partitions(kept, "silver", "stg_trips", {BATCH_COLUMN: F.lit(batch)}, {BATCH_COLUMN: F.lit(REFRESHED)})
+    def process(self, batch: int) -> BatchOutcome:
+        return publish_batch(self.wh, self.spark.read.parquet(f"{self.landing}/{BATCH_COLUMN}={batch}"), str(batch), self.hold_back)
 
-    def _partitions(self, layer: str, name: str) -> DataFrame:
-        """A table with its partition columns, which a filter prunes."""
-        return self.spark.read.parquet(self.wh.current_path(layer, name))
-
-    def upsert_fact(self, batch: int) -> list:
-        """Add the batch's kept rows to their pickup months; returns the months touched."""
-        kept = self._partitions("silver", "stg_trips").filter(F.col(BATCH_COLUMN) == batch).select(*SILVER_COLUMNS)
-        month = F.to_date(month_start("tpep_pickup_datetime"))
-        # Rows of a month come together first, so a batch adds few files to each.
-        together = kept.withColumn(MONTH_KEY, month).hint("rebalance", F.col(MONTH_KEY)).drop(MONTH_KEY)
-        keys = lambda n: {MONTH_KEY: month, BATCH_COLUMN: F.lit(n)}
-        self.wh.add_partitions(together, "gold", "fct_trips", keys(batch), keys(REFRESHED))
-        return sorted(r[0] for r in kept.select(month).distinct().collect())
-
-    def refresh_months(self, months: list) -> None:
-        """Recompute the monthly summary of the given months from their fact partitions."""
-        if not months:
-            return
-        touched = self._partitions("gold", "fct_trips").filter(F.col(MONTH_KEY).isin(months)).select(*SILVER_COLUMNS)
-        mart = mart_monthly_summary(touched, self.vendors, self.rates)
-        key = {MART_MONTH_KEY: F.to_date("ride_month")}
-        self.wh.add_partitions(mart, "mart", "mart_monthly_summary", key, key)
-
-    # -- the run -----------------------------------------------------------
-
-    def process(self, batch: int) -> None:
-        """Clean one batch, add it to its fact months and refresh those months of the mart."""
-        self.clean_batch(batch)
-        self.refresh_months(self.upsert_fact(batch))
-
-    def run(self) -> list[int]:
-        """Process every landed batch not yet done; returns the batches processed."""
+    def run(self) -> list[BatchOutcome]:
+        """Process every landed batch not yet done."""
         done = self.done_batches()
-        processed = []
-        for batch in self.landed_batches():
-            if batch in done:
-                continue
-            self.process(batch)
-            self._mark_done(batch)
-            processed.append(batch)
-            log.info("batch %d processed", batch)
-        return processed
-
-    # -- results -----------------------------------------------------------
+        return [self.process(batch) for batch in self.landed_batches() if batch not in done]
 
     def silver(self) -> DataFrame:
         return self.wh.read("silver", "stg_trips")

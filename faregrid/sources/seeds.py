@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -53,9 +55,9 @@ def read_seed_csv(spark: SparkSession, path: str, seed: str) -> DataFrame:
     )
 
 
-def seed_load(warehouse: Warehouse, seeds: dict[str, DataFrame], layer: str = "gold") -> list[str]:
+def seed_load(warehouse: Warehouse, seeds: dict[str, DataFrame], layer: str = "gold", dated: date | None = None) -> list[str]:
     """Store each seed row for row as its gold table; returns the qualified names written."""
     written = []
     for seed, table in SEED_TABLES.items():
-        written.append(warehouse.write(seeds[seed], layer, table))
+        written.append(warehouse.write(seeds[seed], layer, table, dated))
     return written

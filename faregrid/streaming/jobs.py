@@ -3,6 +3,8 @@
 * :func:`clean_stream` - raw Parquet batches in, rows of ``silver.stg_trips``
   out; each row is judged alone, so there is no state and late rows are kept
   like any other.
+* :func:`publish_stream` - raw batches in; the fact and all marts out, checked
+  first and kept current from stored partial sums.
 * :func:`mart_stream` - raw batches in, one of the three marts kept current.
   The stream keeps per-group partial sums and counts in the state store
   (complete output mode, no watermark: a late row updates its own month
@@ -12,8 +14,8 @@
 * :func:`ingest_file_stream` - raw CSV files in, ``raw.taxi_trips`` rows out.
   Each micro-batch names its new files; the batch parser reads exactly those.
 
-Rows are appended as one partition per micro-batch, so one that is replayed
-after a restart rewrites its partition.
+Rows are added as one named batch per micro-batch, so one that is replayed
+after a restart replaces its own rows.
 
 Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off; ``available_now`` runs process what has landed and stop.
@@ -24,11 +26,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.operators import marts
 from faregrid.operators.cleaning import clean_exact
+from faregrid.plans.incremental import publish_batch
 from faregrid.plans.ingest import BAD_LINES_TABLE, QUARANTINE_LAYER
 from faregrid.schemas import RAW_SCHEMA
 from faregrid.session import compilable_methods
@@ -53,9 +55,9 @@ def raw_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
     return reader.parquet(landing)
 
 
-def _part(checkpoint: str, batch_id: int) -> Column:
-    """Partition of a micro-batch; streams with other checkpoint folders have others."""
-    return F.lit(f"s{zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
+def _name(checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch in the tables it fills; streams with other checkpoint folders have others."""
+    return f"s{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
 
 
 def clean_stream(
@@ -69,13 +71,34 @@ def clean_stream(
     """Append the canonical silver rows of newly landed raw files to ``silver.stg_trips``."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        key = {"stream_batch": _part(checkpoint, batch_id)}
-        warehouse.add_partitions(clean_exact(batch), "silver", "stg_trips", key, {"stream_batch": F.lit("earlier")})
+        warehouse.add_batch(clean_exact(batch), "silver", "stg_trips", _name(checkpoint, batch_id))
 
     raw = raw_stream(spark, landing, files_per_batch)
     return _run(spark, raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), available_now)
 
 
+def publish_stream(
+    spark: SparkSession,
+    landing: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    hold_back: bool = True,
+):
+    """Check and publish newly landed raw files in the fact and all marts, beside batches of other runs.
+
+    The dimensions must be stored before.  A micro-batch that fails a gold
+    check is held back as by :func:`faregrid.plans.incremental.publish_batch`.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(warehouse, batch, _name(checkpoint, batch_id), hold_back)
+
+    raw = raw_stream(spark, landing, files_per_batch)
+    return _run(spark, raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish), available_now)
+
+
 MART_SPECS: dict[str, tuple[Callable, Callable, list[str], list[str]]] = {
     "mart_monthly_summary": (
         lambda fact, lk: marts.monthly_labelled(fact, lk["vendor_lookup"], lk["rate_lookup"]),
@@ -144,9 +167,9 @@ def ingest_file_stream(
         if not paths:
             return
         rows, bad = parse_files(spark, paths)
-        key, earlier = {"stream_batch": _part(checkpoint, batch_id)}, {"stream_batch": F.lit("earlier")}
-        warehouse.add_partitions(rows.drop("file_name"), "raw", "taxi_trips", key, earlier)
-        warehouse.add_partitions(bad, QUARANTINE_LAYER, BAD_LINES_TABLE, key, earlier)
+        name = _name(checkpoint, batch_id)
+        warehouse.add_batch(rows.drop("file_name"), "raw", "taxi_trips", name)
+        warehouse.add_batch(bad, QUARANTINE_LAYER, BAD_LINES_TABLE, name)
 
     writer = arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     return _run(spark, writer, available_now)

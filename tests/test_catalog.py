@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
@@ -39,6 +40,24 @@ def test_runs_side_by_side_read_what_they_wrote(spark, tmp_path):
         assert list(pool.map(run, range(1, 9))) == list(range(1, 9))
 
 
+def test_old_versions_expire_but_the_newest_and_shared_folders_stay(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    for day in range(1, 11):
+        wh.write(spark.range(day), "v4", "t", dated=date(2015, 1, day))
+    assert wh.expire_versions("v4", "t", date(2015, 1, 8)) == set()
+    left = wh.versions("v4", "t")
+    assert [(v.dated.day, wh.read("v4", "t", version=v).count()) for v in left] == [(8, 8), (9, 9), (10, 10)]
+    assert len(wh.folder_names(f"{tmp_path}/v4.db")) == 4  # their folders, and the lists
+    wh.expire_versions("v4", "t", date(2016, 1, 1))
+    assert [v.dated.day for v in wh.versions("v4", "t")] == [10] and spark.table("v4.t").count() == 10
+    wh.add_batch(spark.range(2), "v4", "t", "late", dated=date(2015, 2, 1))
+    # A later run leaves what it did not store, and says where that is.
+    other = Warehouse(spark, str(tmp_path))
+    other.write(spark.range(1), "v4", "t", dated=date(2015, 3, 1))
+    assert len(other.expire_versions("v4", "t", date(2015, 2, 2))) == 2 and len(other.versions("v4", "t")) == 3
+    assert other.read("v4", "t", version=other.versions("v4", "t")[1]).count() == 12
+
+
 def test_fields_split_outside_quotes(spark):
     # Lines made up for the test: stray quotes at the start, in the middle and at the end.
     lines = ['a,"b,c",d', 'a,b"', '"a,b', 'a,b"c,d', ",,", '"' * 100_000 + ",x"]

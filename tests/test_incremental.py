@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from faregrid.operators.cleaning import clean_exact
 from faregrid.operators.marts import mart_monthly_summary
-from faregrid.plans.incremental import IncrementalRun
+from faregrid.plans.incremental import IncrementalRun, batch_check_totals, load_dimensions, publish_batch
+from faregrid.plans.rebuild import MARTS
 from faregrid.plans.refresh import full_refresh
 from faregrid.schemas import RAW_COLUMNS
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.tables import lookups
-from faregrid.streaming.jobs import clean_stream, ingest_file_stream
+from faregrid.streaming.jobs import clean_stream, ingest_file_stream, publish_stream
 from tests.oracle import assert_same_rows
 from tests.test_functions import raw_rows
 from tests.test_trip_csv import COLUMNS, GOOD
@@ -31,7 +32,7 @@ def test_batches_late_rows_and_replays(spark, sf0001):
     root = tempfile.mkdtemp(prefix="faregrid-inc-")
     landing = f"{root}/landing"
     lk = lookups(spark, sf0001)
-    run = IncrementalRun(Warehouse(spark, root=f"{root}/wh"), landing, lk["vendor_lookup"], lk["rate_lookup"])
+    run = IncrementalRun(Warehouse(spark, root=f"{root}/wh"), landing, lk)
     january = raw_rows(spark, {}, {}, {"VendorID": 2})
     # The second batch brings a March trip and a late January trip.
     late = raw_rows(
@@ -41,11 +42,11 @@ def test_batches_late_rows_and_replays(spark, sf0001):
         {"passenger_count": 0},
     )
     _land(january, landing, 0)
-    assert run.run() == [0]
+    assert [o.batch for o in run.run()] == ["0"]
     _land(late, landing, 1)
-    assert run.run() == [1]
+    assert [o.batch for o in run.run()] == ["1"]
     assert run.run() == []
-    # A replay of batch 1 after a stop (before it was recorded) writes the same partitions again.
+    # A replay of batch 1 after a stop (before it was recorded) replaces its own rows.
     run.process(1)
 
     everything = january.unionByName(late)
@@ -64,9 +65,9 @@ def test_batches_after_a_full_refresh_add_to_its_rows(spark, sf0001):
     wh = Warehouse(spark, root=f"{root}/wh")
     refreshed, new = raw_rows(spark, {}, {}, {"VendorID": 2}), raw_rows(spark, {"total_amount": 20.0})
     full_refresh(wh, refreshed, lk)
-    run = IncrementalRun(wh, f"{root}/landing", lk["vendor_lookup"], lk["rate_lookup"])
+    run = IncrementalRun(wh, f"{root}/landing", lk)
     _land(new, f"{root}/landing", 7)
-    assert run.run() == [7]
+    assert [o.batch for o in run.run()] == ["7"]
     run.process(7)
     expected = clean_exact(refreshed.union(new))
     assert_same_rows(spark.table("silver.stg_trips").collect(), expected.collect(), "silver by name")
@@ -75,6 +76,59 @@ def test_batches_after_a_full_refresh_add_to_its_rows(spark, sf0001):
     assert_same_rows(spark.table("mart.mart_monthly_summary").collect(), mart.collect(), "mart by name")
 
 
+def _same_as_refresh(spark, wh, raw, seeds):
+    """The fact and all marts are those that a full refresh builds from ``raw``."""
+    whole = Warehouse(spark, root=tempfile.mkdtemp(prefix="faregrid-inc-"))
+    full_refresh(whole, raw, seeds)
+    for layer, name in [("gold", "fct_trips"), *[("mart", m) for m in MARTS]]:
+        assert_same_rows(wh.read(layer, name).collect(), whole.read(layer, name).collect(), name)
+
+
+def test_failed_batch_is_held_back_and_reported(spark, sf0001):
+    wh, seeds = Warehouse(spark, root=tempfile.mkdtemp(prefix="faregrid-inc-")), lookups(spark, sf0001)
+    load_dimensions(wh, seeds)
+    good, bad = raw_rows(spark, {}, {"payment_type": 2}), raw_rows(spark, {}, {"VendorID": None}, {"passenger_count": 0})
+    assert publish_batch(wh, good, "a").published
+    before = [wh.current(layer, name) for layer, name in [("gold", "fct_trips"), *[("mart", m) for m in MARTS]]]
+    outcome = publish_batch(wh, bad, "b")
+    assert (outcome.raw_rows, outcome.valid_rows, outcome.failed_gold_checks, outcome.published) == (3, 2, 1, False)
+    assert before == [wh.current(layer, name) for layer, name in [("gold", "fct_trips"), *[("mart", m) for m in MARTS]]]
+    totals = {(r.table_name, r.check_name, r.column_name): (r.failures, r.failed_batches) for r in batch_check_totals(wh).collect()}
+    assert totals["fct_trips", "not_null", "vendorid"] == (1, 1) and totals["fct_trips", "not_null", "trip_distance"] == (0, 0)
+    _same_as_refresh(spark, wh, good, seeds)
+
+
+def test_corrected_batch_replaces_only_its_own_rows(spark, sf0001):
+    wh, seeds = Warehouse(spark, root=tempfile.mkdtemp(prefix="faregrid-inc-")), lookups(spark, sf0001)
+    load_dimensions(wh, seeds)
+    march = {"tpep_pickup_datetime": datetime(2015, 3, 2, 9, 0), "tpep_dropoff_datetime": datetime(2015, 3, 2, 9, 20)}
+    first, faulty, corrected = raw_rows(spark, {}, march), raw_rows(spark, {"trip_distance": 9.0}, march, march), raw_rows(spark, {}, {}, march)
+    publish_batch(wh, first, "1")
+    reader = wh.read("gold", "fct_trips")
+    publish_batch(wh, faulty, "2")
+    publish_batch(wh, corrected, "2")
+    publish_batch(wh, corrected, "2")
+    _same_as_refresh(spark, wh, first.union(corrected), seeds)
+    assert reader.count() == 2  # as it was read, whatever came later
+    opened = wh.read("gold", "fct_trips", months=(date(2015, 3, 1), date(2015, 3, 31))).inputFiles()
+    assert opened and all("month=2015-03-01" in f for f in opened)
+    assert wh.read("gold", "fct_trips", months=(date(2014, 1, 1), date(2014, 2, 1))).count() == 0
+
+
+def test_stream_goes_on_from_a_batch_run(spark, sf0001):
+    root, seeds = tempfile.mkdtemp(prefix="faregrid-stream-"), lookups(spark, sf0001)
+    wh = Warehouse(spark, root=f"{root}/wh")
+    load_dimensions(wh, seeds)
+    history, new = raw_rows(spark, {}, {}), raw_rows(spark, {"total_amount": 20.0}, {"passenger_count": 0})
+    publish_batch(wh, history, "history")
+    everything = history
+    for _ in range(2):
+        new.coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        everything = everything.union(new)
+        publish_stream(spark, f"{root}/landing", wh, f"{root}/checkpoint")
+    _same_as_refresh(spark, wh, everything, seeds)
+
+
 def test_streams_append_to_their_named_tables(spark, sf0001):
     root = tempfile.mkdtemp(prefix="faregrid-stream-")
     wh = Warehouse(spark, root=f"{root}/wh")

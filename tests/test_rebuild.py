@@ -8,7 +8,7 @@ import pytest
 
 from faregrid.operators.quality import standard_checks
 from faregrid.plans import refresh
-from faregrid.plans.rebuild import rebuild, selected_tables
+from faregrid.plans.rebuild import rebuild, rebuild_changed_lookups, selected_tables
 from faregrid.plans.refresh import full_refresh
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.seeds import read_seed_csv
@@ -24,11 +24,11 @@ def test_rebuilt_marts_need_only_gold(spark, sf0001):
     before = {name: sorted(map(str, wh.read("mart", name).collect())) for name in marts}
     for table in ("stg_trips", "stg_trips_spark"):
         wh.write(wh.read("silver", table).limit(0), "silver", table)
-    fact = wh.current_path("gold", "fct_trips")
+    fact = wh.current("gold", "fct_trips")
     result = rebuild(wh, "mart")
     assert result.verdict == "passed" and [t[0] for t in result.tables] == [f"mart.{name}" for name in marts]
     assert {name: sorted(map(str, wh.read("mart", name).collect())) for name in marts} == before
-    assert wh.current_path("gold", "fct_trips") == fact
+    assert wh.current("gold", "fct_trips") == fact
     # A failed check leaves the table written and fails the run.
     wh.write(raw_rows(spark, {"VendorID": 7}), "raw", "taxi_trips")
     assert rebuild(wh, "silver.stg_trips").tables == [("silver.stg_trips", 1, 1)]
@@ -36,6 +36,33 @@ def test_rebuilt_marts_need_only_gold(spark, sf0001):
         selected_tables("no such table")
 
 
+def test_any_layer_or_table_can_be_rebuilt(spark, sf0001):
+    wh, seeds = Warehouse(spark, root=tempfile.mkdtemp(prefix="faregrid-wh-")), lookups(spark, sf0001)
+    inputs = {"taxi_trips": raw_rows(spark, {}, {}), **seeds}
+    for selection in ("raw", "silver", "gold", "mart", *[f"{layer}.{name}" for layer in ("raw", "gold") for _, name in selected_tables(layer)]):
+        result = rebuild(wh, selection, inputs)
+        assert result.verdict == "passed" and len(result.tables) == len(selected_tables(selection))
+    assert wh.row_count("mart", "mart_top_zones") == 1
+    with pytest.raises(ValueError):
+        rebuild(wh, "dim_vendor")
+
+
+def test_only_tables_of_a_changed_lookup_are_rebuilt(spark, sf0001):
+    wh, seeds = Warehouse(spark, root=tempfile.mkdtemp(prefix="faregrid-wh-")), lookups(spark, sf0001)
+    earlier = {**seeds, "rate_lookup": seeds["rate_lookup"].filter("rate_id != 1")}
+    full_refresh(wh, raw_rows(spark, {}, {}), earlier)
+    rebuilt = rebuild_changed_lookups(wh, seeds)
+    assert [t[0] for t in rebuilt.tables] == ["gold.dim_rate", "mart.mart_monthly_summary"] and rebuilt.verdict == "passed"
+    assert wh.read("mart", "mart_monthly_summary").first().rate_description is not None
+    assert rebuild_changed_lookups(wh, seeds).tables == []
+    # Two zones with one id fail a check of the dimension made from them, so neither changes.
+    repeated = {**seeds, "zone_lookup": seeds["zone_lookup"].union(seeds["zone_lookup"].limit(1))}
+    before = wh.current("gold", "taxi_zones"), wh.current("gold", "dim_locations"), wh.current("mart", "mart_top_zones")
+    held = rebuild_changed_lookups(wh, repeated)
+    assert held.tables == [("gold.taxi_zones", 9, 2)] and held.verdict == "failed"
+    assert before == (wh.current("gold", "taxi_zones"), wh.current("gold", "dim_locations"), wh.current("mart", "mart_top_zones"))
+
+
 def test_checks_of_a_table_share_one_scan(spark):
     rows = [(None, "x", 1), (3, "night", 2), (3, None, 3), (4, "y", 1)]
     damaged = spark.createDataFrame(rows, "vendorid int, time_of_day string, payment_type int")
