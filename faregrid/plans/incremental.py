@@ -20,6 +20,9 @@ and sums that it brought before.  Rows of a full refresh stay in the tables.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -31,7 +34,7 @@ from faregrid.operators.cleaning import clean_exact
 from faregrid.operators.marts import trip_cube
 from faregrid.operators.projections import dimension_copy, fact_projection
 from faregrid.operators.quality import REPORT_SCHEMA, standard_checks
-from faregrid.plans.refresh import build_marts, together, trip_sums
+from faregrid.plans.refresh import build_marts, trip_sums
 from faregrid.sources.catalog import Warehouse
 from faregrid.sources.seeds import seed_load
 
@@ -61,6 +64,12 @@ OUTCOME = (
 )
 
 
+def _all(*steps: Callable) -> list:
+    """Results of independent steps, run side by side; the first error is raised when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 def load_dimensions(warehouse: Warehouse, seeds: dict[str, DataFrame], dated: date | None = None) -> None:
     """Store the lookups, and the location dimension made from them, in gold."""
     seed_load(warehouse, seeds, dated=dated)
@@ -73,9 +82,7 @@ def _publish_marts(warehouse: Warehouse, months: set[str], dated: date | None) -
     monthly = marts.pop("mart_monthly_summary")
     steps = [lambda: warehouse.replace_months(monthly, "mart", "mart_monthly_summary", F.to_date("ride_month"), months, dated)]
     steps += [lambda name=name, mart=mart: warehouse.write(mart, "mart", name, dated) for name, mart in marts.items()]
-    for error in together(*steps):
-        if error:
-            raise error
+    _all(*steps)
     return {name: warehouse.read("mart", name) for name in ("mart_monthly_summary", *marts)}
 
 
@@ -94,7 +101,10 @@ def publish_batch(
     rows = warehouse.read("silver", "stg_trips", batch=batch)
 
     gold = {"fct_trips": fact_projection(rows), **{t: warehouse.read("gold", t) for t in DIMENSIONS}}
-    report = suites["silver"].report(spark, {"stg_trips": rows}).union(suites["gold"].report(spark, gold)).collect()
+    silver_report, gold_report = _all(
+        lambda: suites["silver"].report(spark, {"stg_trips": rows}).collect(), lambda: suites["gold"].report(spark, gold).collect()
+    )
+    report = silver_report + gold_report
     failed = {layer: sum(not r.passed for r in report if r.layer == layer) for layer in ("silver", "gold")}
     published = not (hold_back and failed["gold"])
     mart_report = []
@@ -103,8 +113,11 @@ def publish_batch(
         if before:
             trip_sums(warehouse)  # of the rows so far
         month = F.to_date(month_start("tpep_pickup_datetime"))
-        fact = warehouse.add_batch(fact_projection(rows), "gold", "fct_trips", batch, month, dated)
-        warehouse.add_batch(trip_cube(rows), "gold", "trip_sums", batch, dated=dated, note=fact.key)
+        note = f"{batch}-{uuid.uuid4().hex[:12]}"
+        fact, _ = _all(
+            lambda: warehouse.add_batch(fact_projection(rows), "gold", "fct_trips", batch, month, dated, note),
+            lambda: warehouse.add_batch(trip_cube(rows), "gold", "trip_sums", batch, dated=dated, note=note),
+        )
         touched = {p.month for version in (before, fact) if version for p in version.parts if p.batch == batch and p.month}
         mart_report = suites["mart"].report(spark, _publish_marts(warehouse, touched, dated)).collect()
 
@@ -113,8 +126,11 @@ def publish_batch(
         sum(not r.passed for r in mart_report), published,
     )
     checks = spark.createDataFrame(report + mart_report, REPORT_SCHEMA)
-    warehouse.add_batch(checks.withColumn("batch", F.lit(batch)), QUALITY_LAYER, CHECKS_TABLE, batch)
-    warehouse.add_batch(spark.createDataFrame([tuple(asdict(outcome).values())], OUTCOME), QUALITY_LAYER, BATCHES_TABLE, batch)
+    outcomes = spark.createDataFrame([tuple(asdict(outcome).values())], OUTCOME)
+    _all(
+        lambda: warehouse.add_batch(checks.withColumn("batch", F.lit(batch)).coalesce(1), QUALITY_LAYER, CHECKS_TABLE, batch),
+        lambda: warehouse.add_batch(outcomes.coalesce(1), QUALITY_LAYER, BATCHES_TABLE, batch),
+    )
     log.info("batch %s: %s", batch, "published" if published else "held back")
     return outcome
 

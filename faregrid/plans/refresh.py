@@ -49,7 +49,7 @@ class RefreshStopped(Exception):
     """Raised by a progress hook to stop a run part-way."""
 
 
-def together(*steps: Callable[[], None]) -> list[BaseException | None]:
+def _together(*steps: Callable[[], None]) -> list[BaseException | None]:
     """Run independent steps as concurrent Spark jobs; returns each step's error or None.
 
     Small tables leave most task slots idle, so independent writes and
@@ -70,11 +70,11 @@ def together(*steps: Callable[[], None]) -> list[BaseException | None]:
 def trip_sums(wh: Warehouse) -> DataFrame:
     """Partial sums of the stored fact, from one pass over it.
 
-    They are stored as ``gold.trip_sums`` with the fact's version, and computed
-    anew only when the fact was replaced since.
+    They are stored as ``gold.trip_sums``, whose note names the version of the
+    fact or equals its note, and computed anew if the fact changed otherwise.
     """
     fact, sums = wh.current("gold", "fct_trips"), wh.current("gold", "trip_sums")
-    if sums is None or sums.note != fact.key:
+    if sums is None or sums.note not in {fact.key, fact.note} - {None}:
         wh.write(trip_cube(wh.read("gold", "fct_trips")), "gold", "trip_sums", note=fact.key)
     return wh.read("gold", "trip_sums")
 
@@ -133,7 +133,7 @@ class FullRefresh:
         def count(layer: str, name: str) -> None:
             counts[(layer, name)] = self.wh.row_count(layer, name)
 
-        self._raise_first(together(*[(lambda t=t: count(*t)) for t in tables]))
+        self._raise_first(_together(*[(lambda t=t: count(*t)) for t in tables]))
         for layer, name in tables:
             self.result.tables.append((layer, f"{layer}.{name}", counts[(layer, name)]))
             self.on_table(f"{layer}.{name}")
@@ -156,7 +156,7 @@ class FullRefresh:
         self._written("raw", "taxi_trips")
         raw = self.wh.read("raw", "taxi_trips")
 
-        (exact_error,) = together(lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"))
+        (exact_error,) = _together(lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"))
         if isinstance(exact_error, RefreshStopped):
             raise exact_error
         if exact_error is not None:  # a failed canonical build stops the run
@@ -165,7 +165,7 @@ class FullRefresh:
             self._skip_checks(["silver", "gold", "mart"])
             return r
         self._written("silver", "stg_trips")
-        (float_error,) = together(lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"))
+        (float_error,) = _together(lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"))
         if isinstance(float_error, RefreshStopped):
             raise float_error
         if float_error is None:
@@ -183,7 +183,7 @@ class FullRefresh:
             (lambda seed=seed, table=table: self.wh.write(self.seeds[seed], "gold", table))
             for seed, table in SEED_TABLES.items()
         ]
-        errors = together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips"), *gold_writes)
+        errors = _together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips"), *gold_writes)
         if errors[0] is not None:
             r.notes.append(f"silver checks did not run: {errors[0]!r}")
             self._skip_checks(["silver"])
@@ -206,7 +206,7 @@ class FullRefresh:
             return r
 
         built = build_marts(self.wh)
-        errors = together(*[(lambda n=n, df=df: self.wh.write(df, "mart", n)) for n, df in built.items()])
+        errors = _together(*[(lambda n=n, df=df: self.wh.write(df, "mart", n)) for n, df in built.items()])
         self._raise_first(errors)
         self._written_all([("mart", name) for name in built])
         marts = {n: self.wh.read("mart", n) for n in ("mart_monthly_summary", "mart_payment_breakdown", "mart_top_zones")}
