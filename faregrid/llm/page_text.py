@@ -10,7 +10,7 @@ something to cut.  The minimum cut labels all blocks of the page at once.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -46,20 +46,26 @@ BASE_ODDS = 0.1
 #: What it costs to label apart neighbours in the page, and blocks of one parent that follow each other.
 ADJACENT, SIBLINGS = 0.3, 0.7
 
-#: Comments, tags with their attributes (a ">" in quotes does not end a tag, if the quotes do), other declarations.
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]{0,4096}\"|'[^']{0,4096}')*+(?=>)|[^>]*)>|<[!?][^>]*>", re.S
-)
+#: Names that say what a page lacks or has elsewhere, as "no-sidebar" on the element around a page.
+_ELSEWHERE = re.compile(r"(?<![a-z0-9])(?:no|not|non|without|with|has|hides?)[-_][\w-]*")
+
+#: Start of a comment, a tag or another declaration.
+_TOKEN = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*)|<[!?]")
+_TAG_MARK = re.compile(r">|=\s*([\"'])")
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CLOSE_P = BLOCKS - {"li", "td", "th", "tr", "body", "html"}
 
 
 @dataclass
 class Block:
-    """Text of one block, with the log odds from its elements, its parent's number and its characters in links."""
+    """Text of one block, with the log odds from its elements, its parent's number and its characters in links.
+
+    ``named`` has the numbers of the elements around it whose names speak against it.
+    """
 
     odds: float
     parent: int
+    named: tuple[int, ...] = ()
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -69,60 +75,118 @@ class Block:
 
 def _attribute_odds(attributes: str) -> float:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+    names = _ELSEWHERE.sub(" ", names)
     hits = [odds for pattern, odds in NAME_ODDS if names and pattern.search(names)]
     return min(hits, default=0.0)
 
 
+class _Tags:
+    """Finds the end of tags.  A ">" in a quoted value does not end a tag, if the quote does."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.last_quote = {q: html.rfind(q) for q in "\"'"}  # so that unclosed quotes are not searched again and again
+
+    def end(self, at: int) -> int:
+        """Place after the tag whose attributes start at ``at``, or -1."""
+        while mark := _TAG_MARK.search(self.html, at):
+            at, quote = mark.end(), mark[1]
+            if not quote:
+                return at
+            if self.last_quote[quote] >= at:
+                at = self.html.index(quote, at) + 1
+        return -1
+
+
+@dataclass(frozen=True)
+class _Element:
+    """An open element: log odds so far, its number, that of the element outside its block, and names as in Block."""
+
+    name: str = ""
+    odds: float = 0.0
+    number: int = 0
+    outside: int = 0
+    named: tuple[int, ...] = ()
+
+
 def page_blocks(html: str) -> list[Block]:
     """The text blocks of a page, in order.  Unclosed and cut-off markup is read as browsers do, as far as text goes."""
     blocks: list[Block] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # open elements: name, odds so far, number
-    number, links, current, at = 0, 0, None, 0
-    for token in _TOKEN.finditer(html):
-        if at > token.start():
-            continue  # inside a silent element that has been skipped
+    stack, opened, tags = [_Element()], Counter(), _Tags(html)
+    against: dict[int, float] = {}  # odds from the names of elements
+    around: set[int] = set()  # elements that hold the page's heading or article
+    number, current, at = 0, None, 0
+
+    def close(name: str) -> None:
+        while True:
+            last = stack.pop().name
+            opened[last] -= 1
+            if last == name:
+                return
+
+    while token := _TOKEN.search(html, at):
         if at < token.start():
-            current = _add(blocks, current, stack, html[at : token.start()], links)
-        at = token.end()
+            current = _add(blocks, current, stack[-1], html[at : token.start()], opened["a"])
         name = (token[2] or "").lower()
         if not name:
+            close_mark = "-->" if token[0] == "<!--" else ">"
+            end = html.find(close_mark, token.end())
+            at = end + len(close_mark) if end >= 0 else len(html)
             continue
+        at = tags.end(token.end())
+        if at < 0:  # the page is cut off inside a tag
+            at = len(html)
+            break
         if token[1]:
-            if any(e[0] == name for e in stack):
-                while stack[-1][0] != name:
-                    links -= stack.pop()[0] == "a"
-                links -= stack.pop()[0] == "a"
+            if opened[name]:
+                close(name)
         elif name in SILENT and name != "head":
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         elif name not in VOID:
-            if name in _CLOSE_P and any(e[0] == "p" for e in stack):
-                while stack.pop()[0] != "p":
-                    pass
-                links = sum(e[0] == "a" for e in stack)
+            if name in _CLOSE_P and opened["p"]:
+                close("p")
             number += 1
-            own = name == "header" and any(e[0] == "article" for e in stack)  # an article's own heading
-            odds = 0.0 if own else ELEMENT_ODDS.get(name, 0.0) + _attribute_odds(token[3])
-            stack.append((name, stack[-1][1] + odds, number))
-            links += name == "a"
+            parent = stack[-1]
+            own = name == "header" and opened["article"]  # an article's own heading
+            names = 0.0 if own else _attribute_odds(html[token.end() : at - 1])
+            named = parent.named
+            if names < 0:
+                against[number] = names
+                named = (*named, number)
+            if name in ("h1", "main", "article"):
+                around.update(parent.named)
+            odds = parent.odds + names + (0.0 if own else ELEMENT_ODDS.get(name, 0.0))
+            stack.append(_Element(name, odds, number, parent.number if name in BLOCKS else parent.outside, named))
+            opened[name] += 1
         if name in BLOCKS:
             current = None
         elif name == "br" and current:
             current.pieces.append(" ")
     if at < len(html):
-        rest = html[at:]
-        cut = re.search(r"<[a-zA-Z/!][^>]*\Z", rest)
-        _add(blocks, current, stack, rest[: cut.start()] if cut else rest, links)
-    return [b for b in blocks if b.text()]
+        _add(blocks, current, stack[-1], html[at:], opened["a"])
+    blocks = [b for b in blocks if b.text()]
+    _forgive_wrappers(blocks, {n: against[n] for n in around})
+    return blocks
+
+
+def _forgive_wrappers(blocks: list[Block], against: dict[int, float]) -> None:
+    """Take back what the names of elements say that hold the page's heading or article and most of its text."""
+    sizes = Counter()
+    for block in blocks:
+        for number in block.named if against else ():
+            sizes[number] += len(block.text())
+    half = sum(len(b.text()) for b in blocks) / 2 if against else 0
+    for block in blocks if against else ():
+        block.odds -= sum(against[n] for n in block.named if n in against and sizes[n] > half)
 
 
-def _add(blocks: list[Block], current: Block | None, stack: list, raw: str, links: int) -> Block | None:
+def _add(blocks: list[Block], current: Block | None, element: _Element, raw: str, links: int) -> Block | None:
     if current is None:
         if raw.isspace():
             return None
-        holder = max(i for i, e in enumerate(stack) if e[0] in BLOCKS or i == 0)
-        current = Block(stack[-1][1], stack[max(0, holder - 1)][2])
+        current = Block(element.odds, element.outside, element.named)
         blocks.append(current)
     text = unescape(raw)
     current.pieces.append(text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -210,6 +211,23 @@ def test_main_text_of_a_page(spark):
     assert {r.page_id: r.n_chars for r in extract_pages(pages).collect()} == {1: 28, 2: 0, 3: 6}
 
 
+def test_wrappers_long_attributes_and_deep_pages(spark):
+    body = "<h1>Title</h1><p>The text of the article is here, and long enough.</p>"
+    text = "Title\n\nThe text of the article is here, and long enough."
+    side = "<div class=sidebar><p>Also read this long teaser about something else.</p></div>"
+    for name in ("page no-sidebar", "has-sidebar", "layout menu-left nav-top", "without_comments"):
+        assert main_text(f"<body><div class='{name}'>{body}</div>") == text
+        assert main_text(f"<body><div class='{name}'>{body + 'x'}{side}</div>").startswith(text)
+    assert main_text(f"<div>{body}{side}</div>") == text
+    for quote in "\"'":
+        assert main_text(f"<div data-x={quote}{'a > b ' * 2000}{quote}>{body}</div>") == text
+    assert main_text(f"<div title=\"open>{body}") == text  # a quote that nothing closes
+    start = time.monotonic()
+    assert main_text("<b>" * 100_000 + "deep text" + "<i title='>" * 20_000).startswith("deep text")
+    assert main_text("<div><p>" * 50_000 + body).endswith("long enough.")
+    assert time.monotonic() - start < 20
+
+
 def test_minimum_cut_matches_all_labellings():
     rng = np.random.default_rng(8)
     for _ in range(50):
