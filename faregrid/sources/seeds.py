@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregrid import schemas
@@ -39,20 +40,21 @@ SEED_SCHEMAS = {
 
 
 def read_seed_csv(spark: SparkSession, path: str, seed: str) -> DataFrame:
-    """Read a seed CSV with a header row, typed by the seed's schema (labels kept as written).
+    """Read a seed CSV, typed by the seed's schema (labels kept as written).
 
-    An empty field is NULL, two quotes are an empty text.
-    ."""
-    return (
+    Columns are found by their names in the header row, in any order; further
+    ones are left out.  An empty field is NULL, two quotes are an empty text.
+    """
+    fields = (
         spark.read.option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", "\0")  # what an empty field becomes; the default would also take quoted ones
-        .schema(SEED_SCHEMAS[seed])
         .csv(path)
     )
+    return fields.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SEED_SCHEMAS[seed].fields])
 
 
 def seed_load(warehouse: Warehouse, seeds: dict[str, DataFrame], layer: str = "gold", dated: date | None = None) -> list[str]:

@@ -24,3 +24,11 @@ def test_seed_csv_keeps_labels_and_repeated_keys(spark):
     written = seed_load(wh, seeds)
     assert written == ["gold.dim_vendor", "gold.dim_rate", "gold.payment_types", "gold.taxi_zones"]
     assert sorted(tuple(r) for r in wh.read("gold", "dim_rate").collect()) == sorted(rows)
+
+
+def test_seed_columns_are_found_by_name(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="faregrid-seed-"), "zones.csv")
+    # A made-up zone file with its bounds in another order and one more column.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("lon_max,lon_min,lat_max,lat_min,note,zone_name,location_id\n-73.5,-74.5,41,40.5,x,North,1\n")
+    assert [tuple(r) for r in read_seed_csv(spark, path, "zone_lookup").collect()] == [(1, "North", 40.5, 41.0, -74.5, -73.5)]
