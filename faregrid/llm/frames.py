@@ -29,3 +29,11 @@ def rows_with_ids(df: DataFrame, ids: DataFrame, count: int, column: str = "doc_
     are.  With ``how="left_anti"``: the rows that are not in ``ids``.
     """
     return df.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, column, how)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -5,10 +5,9 @@ of tokens and by their leading tokens.  In a leaf, a token that is frequent at
 its position is constant; other tokens, and all with digits, are variable
 fields.  Lines with the same constants share a template.
 
-A template counts in how many unrelated texts it occurs.  Near copies of a
-document count once, so its lines are not taken for boilerplate, however many
-copies there are.  Texts are near copies if they have most of their words in
-common; a text with some lines of boilerplate and a line of its own is not one.
+A template counts in how many unrelated texts it occurs.  Texts that have most
+of their words in common are versions of one document and count once, so its
+lines are not taken for boilerplate, however many versions there are.
 """
 
 from __future__ import annotations
@@ -16,19 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.llm.components import connected_components
-from faregrid.llm.frames import MAX_BROADCAST_IDS, rows_with_ids, stored
+from faregrid.llm.frames import MAX_BROADCAST_IDS, rows_with_ids, stored, unused_name
 
 #: Leading tokens that lead to a leaf, after the number of tokens.
 DEPTH = 3
 #: Texts are compared on so many of their words, those with the smallest hashes.
 SKETCH_WORDS = 128
-#: Each text is compared with one other for each of so many parts of its sketch.
-BANDS = 8
-#: Share of common words from which texts are near copies.
-COPY_LIKENESS = 0.8
-#: Share from which two texts are versions of one document, so a passage in both need not be boilerplate.
-VERSION_LIKENESS = 0.5
+#: Share of common words from which two texts are versions of one document.
+VERSION_LIKENESS = 0.75
+#: So many texts of a template are compared with each other at once.
+WITNESSES = 32
 #: A passage with so many constant tokens does not recur by chance: two unrelated texts are enough.
 PASSAGE_TOKENS = 50
 
@@ -37,93 +33,105 @@ def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), "<*>").otherwise(token)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _texts(documents: DataFrame) -> DataFrame:
+    """``text_key, text`` of each distinct text.  Only texts with copies are moved, and of these one copy."""
+    rows = documents.filter("text is not null").select(F.xxhash64("text").alias("text_key"), "doc_id", "text")
+    copied = rows.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
+    copied = stored(copied.select("text_key", "first_id"), "copied-texts")
+    count = copied.count()
+    firsts = rows_with_ids(rows, copied, count, "text_key", "inner").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    firsts = stored(firsts.select("text_key", "text").dropDuplicates(["text_key"]), "first-copies")
+    return rows_with_ids(rows.select("text_key", "text"), copied.select("text_key"), count, "text_key", "left_anti").union(firsts)
+
+
+def _lines(texts: DataFrame) -> DataFrame:
     """``text_key, line, tokens, leaf`` for each line of each text."""
-    texts = documents.filter("text is not null").select(F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
-    rows = texts.select("text_key", F.posexplode("lines").alias("line", "content"))
+    rows = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     rows = rows.select("text_key", "line", F.split(F.trim("content"), " ").alias("tokens"))
     leading = [_masked(F.try_element_at("tokens", F.lit(i + 1))) for i in range(DEPTH)]
     return rows.select("text_key", "line", "tokens", F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
 
 
-def _sketches(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """``text_key, sketch`` of the texts in ``keys``."""
-    count = keys.count()
-    texts = rows_with_ids(documents.select(F.xxhash64("text").alias("text_key"), "text"), keys, count, "text_key")
-    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))
-    sketch = F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
-    return stored(texts.select("text_key", sketch.alias("sketch")).groupBy("text_key").agg(F.first("sketch").alias("sketch")), "sketches")
-
+def _sketch(text: Column | str) -> Column:
+    words = F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.hash(w))
+    return F.slice(F.array_sort(F.array_distinct(words)), 1, SKETCH_WORDS)
 
-def _alike(pairs: DataFrame, sketches: DataFrame, share: float) -> DataFrame:
-    """The ``pairs`` (a, b) of texts that have ``share`` of their words in common."""
-    both = pairs.join(sketches.toDF("a", "sa"), "a").join(sketches.toDF("b", "sb"), "b")
-    both = both.withColumn("every", F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH_WORDS))
-    common = F.size(F.array_intersect(F.array_intersect("every", "sa"), F.col("sb")))
-    return both.filter(common >= share * F.size("every")).drop("sa", "sb", "every")
 
-
-def _copy_groups(sketches: DataFrame) -> DataFrame:
-    """``text_key, copy_of`` of the texts that are near copies of one with a smaller key.
-
-    Near copies mostly agree in the two smallest hashes of a part of their
-    sketches.  Of the texts that do, each is compared with the first only, so
-    the work grows with the number of texts whatever the size of a group.
-    """
-    part = lambda i: F.slice(F.filter("sketch", lambda h: F.pmod(h, F.lit(BANDS)) == i), 1, 2)
-    bands = F.array(*[F.when(F.size(part(i)) > 0, F.xxhash64(F.lit(i), part(i))) for i in range(BANDS)])
-    posted = stored(sketches.select("text_key", F.explode(bands).alias("band")).filter("band is not null"), "bands")
-    firsts = posted.groupBy("band").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).filter("n > 1").select("band", "b")
-    firsts = stored(firsts, "band-firsts")
-    few = firsts.count() <= MAX_BROADCAST_IDS
-    pairs = posted.join(F.broadcast(firsts) if few else firsts, "band").filter("text_key != b").select(F.col("text_key").alias("a"), "b")
-    links = stored(_alike(pairs.distinct(), sketches, COPY_LIKENESS).select("a", "b"), "copies")
-    return connected_components(links).toDF("text_key", "copy_of")
+def _are_versions(a: Column, b: Column) -> Column:
+    """Whether two sketches show texts with most of their words in common."""
+    every = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_WORDS)
+    return F.size(F.array_intersect(F.array_intersect(every, a), b)) >= VERSION_LIKENESS * F.size(every)
 
 
 def _texts_needed(constants: Column, min_texts: int, min_tokens: int) -> Column:
     """How many texts must have a template: ``min_texts`` for the shortest, down to 2 for a passage."""
     fall = (min_texts - 2) / max(1, PASSAGE_TOKENS - min_tokens)
-    return F.greatest(F.lit(min(2, min_texts)), F.ceil(min_texts - F.greatest(constants - min_tokens, F.lit(0)) * fall))
+    return F.greatest(F.lit(2), F.ceil(min_texts - F.greatest(constants - min_tokens, F.lit(0)) * fall))
 
 
-def _in_unrelated_texts(few: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``leaf, template`` of those in as many unrelated texts as they need.
+def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``leaf, template`` of those in as many texts as they need, none of them a version of another.
 
-    ``few`` has ``leaf, template, needed, text_key`` with less than
-    ``min_texts`` texts a template, so all pairs of these can be compared.
+    ``places`` has ``leaf, template, needed, text_key``.  In each turn the
+    first text of a template counts, and all its versions go.  Of the texts that
+    are left, a fixed number is compared with each other, which soon settles
+    real boilerplate.  Other templates take another turn, until their texts are
+    used up, so nothing is decided on a part of them and no turn compares all pairs.
     """
     template = ["leaf", "template"]
-    pairs = few.select(*template, F.col("text_key").alias("a")).join(few.select(*template, F.col("text_key").alias("b")), template)
-    versions = _alike(pairs.filter("a > b"), sketches, VERSION_LIKENESS).select(*template, F.col("a").alias("text_key")).distinct()
-    unrelated = few.join(versions, [*template, "text_key"], "left_anti").groupBy(*template, "needed").count()
-    return unrelated.filter("count >= needed").select(*template)
+    found, recurring = 0, places.select(*template).limit(0)
+    while True:
+        left = places.groupBy(*template, "needed").agg(F.count("*").alias("n"), F.min("text_key").alias("first"))
+        left = stored(left.filter(F.col("n") + found >= F.col("needed")).select(*template, "first"), "templates-left")
+        count = left.count()
+        if not count:
+            return recurring
+        found += 1
+        others = places.join(F.broadcast(left) if count <= MAX_BROADCAST_IDS // 4 else left, template).filter("text_key != first")
+        others = stored(others, "other-texts")
+        pairs = others.select("text_key", "first").distinct()
+        pairs = pairs.join(sketches.withColumnRenamed("sketch", "own"), "text_key").join(sketches.toDF("first", "other"), "first")
+        versions = stored(pairs.filter(_are_versions(F.col("own"), F.col("other"))).select("text_key", "first"), "versions")
+        places = stored(others.join(versions, ["text_key", "first"], "left_anti").drop("first"), "unrelated-texts")
+
+        some = places.groupBy(*template, "needed", F.pmod("text_key", F.lit(WITNESSES))).agg(F.min("text_key").alias("text_key"))
+        some = some.join(sketches, "text_key").groupBy(*template, "needed").agg(F.array_sort(F.collect_list("sketch")).alias("sketches"))
+        enough = lambda kept: F.size(kept) + found >= F.col("needed")
+        known = lambda kept, sketch: F.exists(kept, lambda other: _are_versions(other, sketch))
+        unrelated = F.aggregate(
+            "sketches", F.array().cast("array<array<int>>"),
+            lambda kept, sketch: F.when(enough(kept) | known(kept, sketch), kept).otherwise(F.concat(kept, F.array(sketch))),
+        )
+        settled = stored(some.filter(enough(unrelated)).select(*template), "recurring")
+        recurring = recurring.union(settled)
+        places = places.join(settled, template, "left_anti")
 
 
 def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3) -> DataFrame:
     """``text_key, line``: the lines (from 0) of each text, keyed by its xxhash64, that are boilerplate.
 
     A template is boilerplate if it has ``min_tokens`` tokens, at least half
-    of them constant, and occurs in ``min_texts`` texts that are not near
-    copies of each other.  The more constant tokens it has, the fewer texts are
-    enough; these must then differ in most of their words.
+    of them constant, and occurs in ``min_texts`` (2 or more) texts that are not
+    versions of each other.  The more constant tokens it has, the fewer texts
+    are enough.
     """
     needed = lambda constants: _texts_needed(constants, min_texts, min_tokens)
-    lines = _lines(documents).filter(F.size("tokens") >= min_tokens)
-    leaves = lines.select("leaf", F.size("tokens").alias("n_tokens"), "text_key").distinct().groupBy("leaf", "n_tokens").count().filter(F.col("count") >= needed(F.col("n_tokens")))
+    texts = _texts(documents)
+    lines = _lines(texts).filter(F.size("tokens") >= min_tokens)
+    leaves = lines.groupBy("leaf", F.size("tokens").alias("n_tokens")).count().filter(F.col("count") >= needed(F.col("n_tokens")))
     leaves = stored(leaves.select("leaf"), "leaves")
-    few = leaves.count() <= MAX_BROADCAST_IDS
-    busy = stored(lines.join(F.broadcast(leaves) if few else leaves, "leaf", "left_semi").distinct(), "lines")
+    busy = stored(rows_with_ids(lines, leaves, leaves.count(), "leaf"), "lines")
 
     tokens = busy.select("text_key", "line", "leaf", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("token", _masked(F.col("token")))
-    constants = tokens.filter("token != '<*>'").groupBy("leaf", "n_tokens", "place", "token").count()
-    constants = constants.filter(F.col("count") >= needed(F.col("n_tokens"))).drop("n_tokens")
-    marked = tokens.join(constants, ["leaf", "place", "token"], "left").withColumn("constant", F.col("count").isNotNull())
-    part = F.when(F.col("constant"), F.xxhash64("place", "token")).otherwise(0)
+    tokens = tokens.select("text_key", "line", "leaf", "n_tokens", F.when(F.col("token") != "<*>", F.xxhash64("leaf", "place", "token")).alias("spot"))
+    constants = tokens.filter("spot is not null").groupBy("spot", "n_tokens").count().filter(F.col("count") >= needed(F.col("n_tokens")))
+    constants = stored(constants.select("spot", F.lit(1).alias("constant")), "constants")
+    # Broadcast, they leave the tokens of a line together, so that lines and not tokens are shuffled.
+    marked = rows_with_ids(tokens, constants, constants.count(), "spot", "left")
     templates = marked.groupBy("text_key", "line", "leaf").agg(
-        F.bit_xor(part).alias("template"), F.avg(F.col("constant").cast("int")).alias("share"),
-        needed(F.sum(F.col("constant").cast("int"))).alias("needed"),
+        F.bit_xor(F.when(F.col("constant") == 1, F.col("spot")).otherwise(0)).alias("template"),
+        F.avg(F.coalesce("constant", F.lit(0))).alias("share"), needed(F.count("constant")).alias("needed"),
     )
     templates = stored(templates.filter("share >= 0.5").drop("share"), "templates")
 
@@ -131,31 +139,28 @@ def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int =
     places = templates.select(*template, "needed", "text_key").distinct()
     shared = places.groupBy(*template, "needed").count().filter("count >= needed").select(*template)
     places = stored(places.join(shared, template), "places")
-    sketches = _sketches(documents, stored(places.select("text_key").distinct(), "texts"))
-    placed = places.join(_copy_groups(sketches), "text_key", "left").withColumn("copy_of", F.coalesce("copy_of", "text_key"))
-    groups = stored(placed.groupBy(*template, "needed", "copy_of").agg(F.min("text_key").alias("text_key")), "groups")
-    spread = stored(groups.groupBy(*template, "needed").count().filter("count >= needed"), "spread")
-    many = F.col("count") >= min_texts
-    few = stored(groups.join(spread.filter(~many).select(*template), template).drop("copy_of"), "few")
-    dropped = spread.filter(many).select(*template).union(_in_unrelated_texts(few, sketches))
-    return templates.join(dropped, template).select("text_key", "line")
+    keys = stored(places.select("text_key").distinct(), "texts")
+    sketches = stored(rows_with_ids(texts, keys, keys.count(), "text_key").select("text_key", _sketch("text").alias("sketch")), "sketches")
+    return templates.join(_in_unrelated_texts(places, sketches), template).select("text_key", "line")
 
 
 def drop_recurring_lines(documents: DataFrame, **limits) -> DataFrame:
     """``documents`` without boilerplate lines (see ``recurring_lines`` for the limits).
 
-    Every row stays, with all its columns; a text that is all boilerplate
-    becomes empty.  A null text stays null.  ``n_chars``, if there is such a
-    column, is counted anew for changed texts.
+    Every row stays, with all its columns, whatever their names; a text that is
+    all boilerplate becomes empty.  A null text stays null.  Repeated texts count
+    once and all lose the same lines.  ``n_chars``, if there is such a column, is
+    counted anew for changed texts.
     """
     columns = documents.columns
+    key, dropped = unused_name(documents, "text_key"), unused_name(documents, "dropped_lines")
     lines = recurring_lines(documents, **limits).groupBy("text_key").agg(F.collect_set("line").alias("dropped_lines"))
-    lines = stored(lines, "dropped")
-    joined = documents.withColumn("text_key", F.xxhash64("text")).join(
-        F.broadcast(lines) if lines.count() <= MAX_BROADCAST_IDS // 8 else lines, "text_key", "left"
+    lines = stored(lines.toDF(key, dropped), "dropped")
+    joined = documents.withColumn(key, F.xxhash64("text")).join(
+        F.broadcast(lines) if lines.count() <= MAX_BROADCAST_IDS // 8 else lines, key, "left"
     )
-    kept = F.filter(F.split("text", "\n"), lambda l, i: ~F.array_contains("dropped_lines", i))
-    changed = F.col("dropped_lines").isNotNull()
+    kept = F.filter(F.split("text", "\n"), lambda l, i: ~F.array_contains(dropped, i))
+    changed = F.col(dropped).isNotNull()
     joined = joined.withColumn("text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text")))
     if "n_chars" in columns:
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))

@@ -143,6 +143,27 @@ def test_long_passage_in_two_unrelated_texts_goes(spark):
     assert [out[i] for i in range(6)] == [own[0], own[1], f"{own[2]}\n{short}", f"{short}\n{own[3]}", *versions]
 
 
+def test_versions_count_alike_at_every_number(spark):
+    rng = random.Random(13)
+    line = lambda n: " ".join(words(rng, n))
+    texts, expected = [], []
+    for number in (9, 10, 12, 40):
+        article = [line(14) for _ in range(6)]
+        versions = ["\n".join([*article, line(8)]) for _ in range(number)]
+        texts += versions
+        expected += versions
+        notice = line(14)
+        own = [line(40) for _ in range(number)]
+        texts += [f"{notice}\n{o}" for o in own]
+        expected += own
+    # Names that the operator uses itself.
+    df = documents(spark, texts).selectExpr("*", "'a' AS text_key", "'b' AS dropped_lines", "7L AS n_chars")
+    rows = drop_recurring_lines(df.union(df)).collect()
+    assert len(rows) == 2 * len(texts) and all(r.text == expected[r.doc_id] for r in rows)
+    assert {(r.text_key, r.dropped_lines) for r in rows} == {("a", "b")}
+    assert drop_recurring_lines(df.limit(0)).columns == df.columns
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     texts = [" ".join(["w"] * rng.randint(1, 80)) for _ in range(300)] + [None, ""]
