@@ -73,16 +73,17 @@ def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
     """``leaf, template`` of those in as many texts as they need, none of them a version of another.
 
     ``places`` has ``leaf, template, needed, text_key``.  In each turn the
-    first text of a template counts, and all its versions go.  Of the texts that
-    are left, a fixed number is compared with each other, which soon settles
-    real boilerplate.  Other templates take another turn, until their texts are
-    used up, so nothing is decided on a part of them and no turn compares all pairs.
+    first text of a template counts, and all its versions go.  If few texts are
+    left, all are compared with each other, which settles the template.  Of more,
+    a fixed number is compared, which soon settles real boilerplate; templates
+    still open take another turn.  So none is dismissed on a part of its texts,
+    and no turn compares all pairs.
     """
     template = ["leaf", "template"]
     found, recurring = 0, places.select(*template).limit(0)
     while True:
         left = places.groupBy(*template, "needed").agg(F.count("*").alias("n"), F.min("text_key").alias("first"))
-        left = stored(left.filter(F.col("n") + found >= F.col("needed")).select(*template, "first"), "templates-left")
+        left = stored(left.filter(F.col("n") + found >= F.col("needed")).select(*template, "first", "n"), "templates-left")
         count = left.count()
         if not count:
             return recurring
@@ -93,8 +94,9 @@ def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
         pairs = pairs.join(sketches.withColumnRenamed("sketch", "own"), "text_key").join(sketches.toDF("first", "other"), "first")
         versions = stored(pairs.filter(_are_versions(F.col("own"), F.col("other"))).select("text_key", "first"), "versions")
         places = stored(others.join(versions, ["text_key", "first"], "left_anti").drop("first"), "unrelated-texts")
+        many = F.col("n") > WITNESSES
 
-        some = places.groupBy(*template, "needed", F.pmod("text_key", F.lit(WITNESSES))).agg(F.min("text_key").alias("text_key"))
+        some = places.groupBy(*template, "needed", F.when(many, F.pmod("text_key", F.lit(WITNESSES))).otherwise(F.col("text_key"))).agg(F.min("text_key").alias("text_key"))
         some = some.join(sketches, "text_key").groupBy(*template, "needed").agg(F.array_sort(F.collect_list("sketch")).alias("sketches"))
         enough = lambda kept: F.size(kept) + found >= F.col("needed")
         known = lambda kept, sketch: F.exists(kept, lambda other: _are_versions(other, sketch))
@@ -104,7 +106,7 @@ def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
         )
         settled = stored(some.filter(enough(unrelated)).select(*template), "recurring")
         recurring = recurring.union(settled)
-        places = places.join(settled, template, "left_anti")
+        places = places.filter(many).drop("n").join(settled, template, "left_anti")
 
 
 def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3) -> DataFrame:
