@@ -264,3 +264,30 @@ SELECT kept_exact, kept_float,
        CASE WHEN kept_exact AND kept_float THEN CAST(d_exact AS DOUBLE) = d_float END AS same_duration,
        count(*) AS row_count
 FROM j GROUP BY 1, 2, 3"""
+
+# Every start of a trip or day against all trips under way then.
+FLEET_LOAD_SQL = _FACT + """, moments AS (
+    SELECT vendorid, tpep_pickup_datetime AS t FROM fact
+    UNION
+    SELECT vendorid, unnest(generate_series(date_trunc('day', tpep_pickup_datetime) + INTERVAL 1 DAY, tpep_dropoff_datetime, INTERVAL 1 DAY)) FROM fact),
+loads AS (
+    SELECT m.vendorid, m.t, count(*) AS n FROM moments m JOIN fact f ON f.vendorid IS NOT DISTINCT FROM m.vendorid
+        AND f.tpep_pickup_datetime <= m.t AND f.tpep_dropoff_datetime > m.t GROUP BY ALL)
+SELECT vendorid, CAST(t AS DATE) AS service_day, n AS peak_trips, t AS peak_start FROM loads
+QUALIFY row_number() OVER (PARTITION BY vendorid, CAST(t AS DATE) ORDER BY n DESC, t) = 1"""
+
+_ROUTES = CANONICAL_TRIPS_SQL.replace("\nFROM", f",\n    {ZONE_EXPR.replace('pickup_', 'dropoff_')} AS dropoff_location_id\nFROM")
+_MEASURES = ["trip_distance", "trip_duration_minutes", "total_amount"]
+_QUARTILES = ", ".join(
+    f"""{m}_q AS (SELECT p, d, min(v) FILTER (share >= 0.25) AS low, min(v) FILTER (share >= 0.75) AS high FROM (
+    SELECT pickup_location_id AS p, dropoff_location_id AS d, {m} AS v, cume_dist() OVER (PARTITION BY p, d ORDER BY {m}) AS share
+    FROM routes WHERE {m} IS NOT NULL) GROUP BY p, d)"""
+    for m in _MEASURES
+)
+_OUTLYING = "list_filter([" + ", ".join(
+    f"(SELECT CASE WHEN r.{m} > 4 * high - 3 * low OR r.{m} < 4 * low - 3 * high THEN '{m}' END "
+    f"FROM {m}_q WHERE p = r.pickup_location_id AND d = r.dropoff_location_id)"
+    for m in _MEASURES
+) + "], lambda x: x IS NOT NULL)"
+OUTLIER_TRIPS_SQL = f"""WITH routes AS ({_ROUTES}), {_QUARTILES}, judged AS (SELECT r.*, {_OUTLYING} AS outlier_measures FROM routes r)
+SELECT * FROM judged WHERE len(outlier_measures) > 0"""

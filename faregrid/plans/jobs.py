@@ -26,7 +26,9 @@ from faregrid.functions import (
 )
 from faregrid.operators import aggregates, diagnostics, joins, marts, quality, zone_demand
 from faregrid.operators.cleaning import clean_exact, clean_float
+from faregrid.operators.fleet_load import fleet_load
 from faregrid.operators.late_arrivals import monthly_late_arrivals
+from faregrid.operators.outlier_trips import outlier_trips
 from faregrid.operators.projections import dimension_copy, fact_projection, project_exact, project_float
 from faregrid.operators.rules import filter_rules, rules_named, canonical_rules
 from faregrid.plans.refresh import full_refresh as run_full_refresh
@@ -262,6 +264,11 @@ def mart_hourly_demand_job(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("mart", "mart_hourly_demand")
 
 
+def fleet_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips under way at once, per vendor and day."""
+    return fleet_load(_fact(spark, folder))
+
+
 def top_zones_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest-zone ranking computed without writing anything."""
     return marts.mart_top_zones(_fact(spark, folder), _lk(spark, folder, schemas.ZONE_LOOKUP))
@@ -378,6 +385,11 @@ def zone_rejection_map_job(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.zone_rejection_map(raw_trips(spark, folder))
 
 
+def outlier_trips_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid trips that are far from what is usual between their two zones."""
+    return outlier_trips(raw_trips(spark, folder))
+
+
 def monthly_late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Late rows per pickup month of ``trip_batches``, and how far they moved the monthly summary."""
     lk = lookups(spark, folder)

@@ -44,6 +44,8 @@ CASES = [
     (jobs.rule_rejection_counts_job, sql.RULE_FAILURE_COUNTS_SQL),
     (jobs.duplicate_trip_report_job, sql.REPEATED_RAW_ROWS_SQL),
     (jobs.cleaner_diff_job, sql.CLEANER_AGREEMENT_SQL),
+    (jobs.fleet_load_job, sql.FLEET_LOAD_SQL),
+    (jobs.outlier_trips_job, sql.OUTLIER_TRIPS_SQL),
 ]
 
 
