@@ -39,7 +39,8 @@ def linked_groups(
     components is lost and a large group of copies costs few comparisons.
     For that last step ``finer`` can give other postings of the documents in
     question (``doc_id, component_id``), with shorter lists that still hold
-    every link between components.
+    every link between components.  They have a further column ``side``: two
+    members of a list are compared only if their sides add up to 0.
 
     Returns ``doc_id, component_id`` of the documents linked to a smaller id.
     """
@@ -53,14 +54,16 @@ def linked_groups(
         mixed = _mixed(postings, groups)
         if turn == LEADER_ROUNDS and finer:
             mixed = _mixed(stored(finer(mixed.select("doc_id", "component_id").distinct()), "finer"), groups)
-        others = mixed.filter("component_id != main").select("list", "doc_id", "component_id")
+        others = mixed.filter("component_id != main").drop("main")
         if turn < LEADER_ROUNDS:
             inside = mixed.filter("component_id = main").groupBy("list")
             leaders = inside.agg(F.min_by("doc_id", F.xxhash64("list", "doc_id", F.lit(turn))).alias("leader"))
             pairs = others.join(leaders, "list").select(*pair("doc_id", "leader"))
         else:
-            every = mixed.select("list", F.col("doc_id").alias("other"), F.col("component_id").alias("other_component"))
-            pairs = others.join(every, "list").filter("component_id != other_component").select(*pair("doc_id", "other"))
+            every = mixed.drop("main").withColumnsRenamed({"doc_id": "other", "component_id": "other_component"})
+            if finer:
+                every = every.withColumn("side", -F.col("side"))
+            pairs = others.join(every, ["list", "side"] if finer else "list").filter("component_id != other_component").select(*pair("doc_id", "other"))
         pairs = stored(pairs.distinct().join(tried, ["a", "b"], "left_anti"), "tried")
         if pairs.isEmpty():
             continue

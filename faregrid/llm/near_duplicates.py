@@ -11,16 +11,17 @@ sets.  Three things keep long posting lists from producing all their pairs:
   lists are skipped, and texts with fewer shared coordinates have no partner;
 * members of a list are first compared with a few leaders.  Only members that
   this leaves in different components are then compared with each other, and
-  only if they share shingles that tell their components apart least.
+  only if they meet in a shingle that leaves room for enough others in common.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.llm.frames import rows_with_ids, stored
@@ -28,6 +29,8 @@ from faregrid.llm.linking import linked_groups
 from faregrid.llm.shingles import shingle_sets
 
 _COLUMNS_AT_ONCE = 4096
+#: Largest to smallest number of shingles of the texts in one size class.
+SIZE_CLASS_RATIO = 1.02
 
 
 def minhash(shingles: np.ndarray, xors: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -102,13 +105,21 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
     return joined.select("a", "b", "ta", "tb").mapInPandas(confirm, "a long, b long")
 
 
-def _telling_shingles(documents: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """``list, doc_id``: documents under the shingles in which a partner in another component must meet them.
+def _size_class(size: Column) -> Column:
+    return F.floor(F.ln(size) / math.log(SIZE_CLASS_RATIO))
 
-    Sets of likeness t share t of either set.  So whatever the order of
-    shingles, partners meet in the first 1 - t of both.  Shingles that occur in
-    one component only come first here: a document with enough of them has no
-    partner elsewhere.  Then come the rarest.
+
+def telling_shingles(documents: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """``list, side, doc_id``: documents under the shingles in which a partner in another component must meet them.
+
+    Shingles have one order: first those that occur in one component only, then
+    the rarest.  Partners must have a number of shingles in common that follows
+    from their sizes, so the first one in common comes early enough in both to
+    leave room for that many.  The later a shingle comes, the smaller is the
+    largest partner that it can lead to.  A document is therefore posted once
+    per size class of partners, and the sides of a list are the two classes.
+    Heavily edited versions of a text find no partner of their own size this
+    way, and are not compared with the whole family of that text.
     """
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -121,9 +132,18 @@ def _telling_shingles(documents: DataFrame, placed: DataFrame, words: int, perce
     every = texts.select("doc_id", "component_id", "text").mapInPandas(shingles, "doc_id long, component_id long, size long, list long")
     lists = every.groupBy("list").agg(F.count("*").alias("n"), (F.min("component_id") != F.max("component_id")).alias("across"))
     order = Window.partitionBy("doc_id", "size").orderBy("across", "n", "list")
-    ranked = every.join(lists, "list").withColumn("rank", F.row_number().over(order))
-    shared = F.ceil(F.col("size") * F.lit(percent) / 100)
-    return ranked.filter((F.col("rank") <= F.col("size") - shared + 1) & F.col("across")).select("list", "doc_id").distinct()
+    ranked = every.join(lists, "list").withColumn("rank", F.row_number().over(order)).filter("across")
+    # Sizes a and b need percent * (a + b) / (100 + percent) shingles in common; size - rank + 1 are left.
+    smallest = F.ceil(F.col("size") * percent / 100)
+    largest = F.floor(((F.col("size") - F.col("rank") + 1) * (100 + percent) - F.col("size") * percent) / percent)
+    ranked = ranked.withColumns({"smallest": smallest, "largest": largest}).filter("largest >= smallest")
+    own, partner = _size_class(F.col("size")), F.col("partner")
+    classes = F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.col("largest"))))
+    posted = ranked.select("doc_id", "list", own.alias("own"), classes.alias("partner"))
+    return posted.select(
+        F.xxhash64("list", F.least("own", partner), F.greatest("own", partner)).alias("list"),
+        F.signum(F.col("own") - partner).cast("int").alias("side"), "doc_id",
+    ).distinct()
 
 
 def near_duplicates(
@@ -155,7 +175,7 @@ def near_duplicates(
     groups = linked_groups(
         stored(_postings(nodes, matches), "postings"),
         lambda pairs: _confirmed(stored(_colliding(pairs, nodes, matches), "pairs"), documents, words, percent),
-        lambda placed: _telling_shingles(documents, placed, words, percent),
+        lambda placed: telling_shingles(documents, placed, words, percent),
     )
 
     named = nodes.select(*key, F.col("doc_id").alias("node")).join(groups.withColumnRenamed("doc_id", "node"), "node", "left")

@@ -15,7 +15,7 @@ from faregrid.llm.conversation_digests import conversation_digests
 from faregrid.llm.decontamination import drop_contaminated, find_passages
 from faregrid.llm.document_order import with_next
 from faregrid.llm.line_templates import drop_recurring_lines
-from faregrid.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from faregrid.llm.near_duplicates import drop_near_duplicates, near_duplicates, telling_shingles
 from faregrid.llm.page_text import extract_pages, main_text, minimum_cut
 from faregrid.llm.quality_ranking import score_documents, train
 from faregrid.llm.secret_scan import findings, secrets, train_filter
@@ -36,6 +36,21 @@ def documents(spark, texts, source="s"):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def brute_force_groups(texts):
+    """Smallest id reachable, and number of shingles, by comparing every pair of texts."""
+    sets = []
+    for t in texts:
+        w = (t or "").lower().split()
+        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return dict(enumerate(group)), {i: len(s) for i, s in enumerate(sets)}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(1)
     texts: list[str | None] = []
@@ -47,19 +62,45 @@ def test_near_duplicates_match_brute_force(spark):
                 copy[rng.randrange(60)] = "changed" + str(rng.random())
             texts.append(" ".join(copy))
     texts += [None, "", "  \n", "two words", "two words", "TWO\tWORDS"]
-    sets = []
-    for t in texts:
-        w = (t or "").lower().split()
-        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
-    group = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    groups, sizes = brute_force_groups(texts)
     rows = near_duplicates(documents(spark, texts), words=4).collect()
-    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
-    assert {r.doc_id: r.n_shingles for r in rows} == {i: len(s) for i, s in enumerate(sets)}
+    assert {r.doc_id: r.component_id for r in rows} == groups
+    assert {r.doc_id: r.n_shingles for r in rows} == sizes
+
+
+def test_families_that_are_partly_alike_match_brute_force(spark):
+    """Two families share two thirds of a text; many versions are edited just too much to be linked with the others."""
+    rng = random.Random(11)
+    first = words(rng, 200)
+    second = first[:135] + words(rng, 65)
+    texts = []
+    for base in (first, second):
+        for _ in range(60):
+            copy = list(base)
+            for _ in range(rng.randint(0, 9)):
+                copy[rng.randrange(len(copy))] = "changed" + str(rng.random())
+            texts.append(" ".join(copy[: rng.randint(170, 200)]))
+    groups, _ = brute_force_groups(texts)
+    assert 4 < len(set(groups.values())) < 100
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents(spark, texts), words=4).collect()} == groups
+
+
+def test_partners_in_other_components_meet_in_a_telling_shingle(spark):
+    """With every text in a component of its own, each linked pair shares a list from opposite sides."""
+    rng = random.Random(12)
+    base = words(rng, 120)
+    texts = []
+    for _ in range(40):
+        copy = list(base)
+        for _ in range(rng.randint(0, 7)):
+            copy[rng.randrange(len(copy))] = "changed" + str(rng.random())
+        texts.append(" ".join(copy[rng.randint(0, 12) :]))
+    df = documents(spark, texts)
+    posted = telling_shingles(df, df.selectExpr("doc_id", "doc_id AS component_id"), 4, 80).collect()
+    places = {i: {(r["list"], r.side) for r in posted if r.doc_id == i} for i in range(len(texts))}
+    linked = [(i, j) for i in range(40) for j in range(i) if set(brute_force_groups([texts[i], texts[j]])[0].values()) == {0}]
+    assert 20 < len(linked) < 780
+    assert all(any((name, -side) in places[j] for name, side in places[i]) for i, j in linked)
 
 
 def test_one_of_each_group_stays(spark):
