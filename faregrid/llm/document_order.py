@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,26 @@ RANGE_ROWS = 2_000
 MAX_RANGES = 100_000
 
 
+def id_ranges(documents: DataFrame, count: int) -> Column:
+    """The range (from 0) that a ``doc_id`` falls into; ranges hold about ``RANGE_ROWS`` rows however the ids are spread.
+
+    The range bounds are quantiles of the ids.  A row is compared with every
+    n-th bound, then with those that follow the last one below it.
+    """
+    ranges = min(MAX_RANGES, count // RANGE_ROWS + 1)
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = sorted({int(b) for b in documents.approxQuantile("doc_id", shares, 1 / (4 * ranges))}) if shares else []
+    # Ids near the limits of 64 bits are rounded on the way here.
+    bounds = [b for b in bounds if -(2**63) <= b < 2**63]
+    if not bounds:
+        return F.lit(0).cast("long")
+    step = math.isqrt(len(bounds)) + 1
+    known = lambda values: F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    passed = lambda values: F.size(F.filter(values, lambda b: b <= F.col("doc_id")))
+    block = (passed(known(bounds[::step])) - 1) * step
+    return F.when(F.col("doc_id") < bounds[0], 0).otherwise(block + passed(F.slice(known(bounds), block + 1, step))).cast("long")
+
+
 def with_next(documents: DataFrame, columns: list[str], derived: dict[str, Column] | None = None) -> DataFrame:
     """``documents`` with ``next_<column>`` from the document with the next larger ``doc_id`` (after the largest: the smallest).
 
@@ -22,13 +44,11 @@ def with_next(documents: DataFrame, columns: list[str], derived: dict[str, Colum
     Rows without ``doc_id`` come before all others.
     """
     derived = derived or {}
-    ids = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if not ids[2]:
+    count = documents.count()
+    if not count:
         documents = documents.withColumns(derived)
         return documents.select("*", *[F.col(c).alias(f"next_{c}") for c in [*columns, *derived]])
-    low, high = ids[0] or 0, ids[1] or 0
-    width = max(1, (high - low + 1) // min(MAX_RANGES, ids[2] // RANGE_ROWS + 1))
-    place = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
+    place = F.when(F.col("doc_id").isNull(), -1).otherwise(id_ranges(documents, count))
     ranged = documents.withColumns(derived).withColumn("id_range", place)
 
     firsts = documents.select("doc_id").withColumn("id_range", place).groupBy("id_range").agg(F.min("doc_id").alias("first_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import time
@@ -9,6 +10,7 @@ import time
 import numpy as np
 import pytest
 
+from faregrid.llm import document_order
 from faregrid.llm.chat_templates import TemplateError, compile_template, escape, format_conversations, unescape
 from faregrid.llm.components import connected_components
 from faregrid.llm.conversation_digests import conversation_digests
@@ -18,6 +20,7 @@ from faregrid.llm.line_templates import drop_recurring_lines
 from faregrid.llm.near_duplicates import drop_near_duplicates, near_duplicates, telling_shingles
 from faregrid.llm.page_text import extract_pages, main_text, minimum_cut
 from faregrid.llm.quality_ranking import score_documents, train
+from faregrid.llm.queries import fingerprint_changes
 from faregrid.llm.secret_scan import findings, secrets, train_filter
 from faregrid.llm.source_mixing import mix_sources, mixed_documents
 from faregrid.llm.spot_signatures import fingerprint, likeness, shown, similar_documents
@@ -312,6 +315,26 @@ def test_spot_signatures(spark):
     assert {r.doc_id: r.near > 0.8 for r in rows} == {0: True, 1: True, 2: False, 3: False, 4: True, 5: False}
 
 
+def test_edited_texts_match_brute_force_for_any_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(document_order, "RANGE_ROWS", 4)
+    rng = random.Random(13)
+    ids = [-(2**63), -(2**63) + 1, -5, *range(100, 160), 2**53 + 1, 2**53 + 2, 2**63 - 2, 2**63 - 1]
+    rows = [(i, " ".join(words(rng, rng.randint(0, 9))) or None) for i in ids]
+    spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {}
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        text, half = text or "", len(text or "") // 2
+        edited = text[: len(text) - half] + (following or "")[:half]
+        expected[doc_id] = (len(text), hashlib.sha256(edited.encode()).hexdigest())
+    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in fingerprint_changes(spark, str(tmp_path)).collect()} == expected
+
+
+def test_one_far_id_leaves_the_ranges_even(spark):
+    df = spark.range(20_000).toDF("doc_id").union(spark.createDataFrame([(2**62,)], "doc_id long"))
+    sizes = [r["count"] for r in df.groupBy(document_order.id_ranges(df, 20_001)).count().collect()]
+    assert len(sizes) >= 9 and max(sizes) < 2 * document_order.RANGE_ROWS
+
+
 def test_likeness_of_long_texts_is_exact(spark):
     content = [f"w{i}x" for i in range(500)]
     text = lambda changed: " ".join(f"the {'other' if i in changed else ''}{w} end" for i, w in enumerate(content))
