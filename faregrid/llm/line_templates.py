@@ -12,6 +12,11 @@ lines are not taken for boilerplate, however many versions there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from faregrid.llm.frames import MAX_BROADCAST_IDS, rows_with_ids, stored, unused
 
 #: Leading tokens that lead to a leaf, after the number of tokens.
 DEPTH = 3
+#: A leaf with up to so many tokens is dealt to one task; those of a larger one are counted across tasks.
+LEAF_TOKENS = 20_000
 #: Texts are compared on so many of their words, those with the smallest hashes.
 SKETCH_WORDS = 128
 #: Share of common words from which two texts are versions of one document.
@@ -91,7 +98,11 @@ def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
         others = places.join(F.broadcast(left) if count <= MAX_BROADCAST_IDS // 4 else left, template).filter("text_key != first")
         others = stored(others, "other-texts")
         pairs = others.select("text_key", "first").distinct()
-        pairs = pairs.join(sketches.withColumnRenamed("sketch", "own"), "text_key").join(sketches.toDF("first", "other"), "first")
+        # Many templates have the same first text, so these sketches are few.
+        firsts = left.select(F.col("first").alias("text_key")).distinct()
+        firsts = stored(rows_with_ids(sketches, firsts, count, "text_key").toDF("first", "other"), "first-sketches")
+        pairs = pairs.join(sketches.withColumnRenamed("sketch", "own"), "text_key")
+        pairs = pairs.join(F.broadcast(firsts) if firsts.count() <= MAX_BROADCAST_IDS * 8 // (SKETCH_WORDS * 4) else firsts, "first")
         versions = stored(pairs.filter(_are_versions(F.col("own"), F.col("other"))).select("text_key", "first"), "versions")
         places = stored(others.join(versions, ["text_key", "first"], "left_anti").drop("first"), "unrelated-texts")
         many = F.col("n") > WITNESSES
@@ -109,33 +120,70 @@ def _in_unrelated_texts(places: DataFrame, sketches: DataFrame) -> DataFrame:
         places = places.filter(many).drop("n").join(settled, template, "left_anti")
 
 
-def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3) -> DataFrame:
+def _leaf_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The template of each line, from lines sorted by leaf: ``spots`` found ``least`` times are constant."""
+
+    def templates(lines: pa.Table) -> pa.RecordBatch:
+        lines = lines.combine_chunks().to_batches()[0]
+        sizes = pc.list_value_length(lines["spots"]).to_numpy().astype("int64")
+        spots = lines["spots"].flatten()
+        values = spots.fill_null(0).to_numpy()
+        _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+        constant = spots.is_valid().to_numpy(zero_copy_only=False) & (counts[which] >= np.repeat(lines["least"].to_numpy(), sizes))
+        starts = sizes.cumsum() - sizes
+        found = {"template": np.bitwise_xor.reduceat(np.where(constant, values, 0), starts), "constants": np.add.reduceat(constant.astype("int64"), starts)}
+        return pa.RecordBatch.from_pydict({**{c: lines[c] for c in ("text_key", "line", "leaf")}, **found, "n_tokens": sizes})
+
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            lines = pa.Table.from_batches([batch])
+            lines = pa.concat_tables([held, lines]) if held else lines
+            leaves = lines["leaf"].to_numpy()
+            # The next batch may go on with the last leaf.
+            last = int(np.searchsorted(leaves, leaves[-1]))
+            if last:
+                yield templates(lines.slice(0, last))
+            held = lines.slice(last)
+    if held:
+        yield templates(held)
+
+
+def _large_leaf_templates(lines: DataFrame) -> DataFrame:
+    """The same for leaves with too many lines for one task."""
+    tokens = lines.select("text_key", "line", "leaf", "least", F.explode("spots").alias("spot"))
+    constants = tokens.filter("spot is not null").groupBy("spot", "least").count().filter("count >= least")
+    constants = stored(constants.select("spot", F.lit(1).alias("constant")), "constants")
+    # Broadcast, they leave the tokens of a line together, so that lines and not tokens are shuffled.
+    marked = rows_with_ids(tokens, constants, constants.count(), "spot", "left")
+    return marked.groupBy("text_key", "line", "leaf").agg(
+        F.bit_xor(F.when(F.col("constant") == 1, F.col("spot")).otherwise(0)).alias("template"),
+        F.count("constant").alias("constants"), F.count("*").alias("n_tokens"),
+    )
+
+
+def recurring_lines(documents: DataFrame, min_texts: int = 10, min_tokens: int = 3, leaf_tokens: int = LEAF_TOKENS) -> DataFrame:
     """``text_key, line``: the lines (from 0) of each text, keyed by its xxhash64, that are boilerplate.
 
     A template is boilerplate if it has ``min_tokens`` tokens, at least half
     of them constant, and occurs in ``min_texts`` (2 or more) texts that are not
     versions of each other.  The more constant tokens it has, the fewer texts
-    are enough.
+    are enough.  ``leaf_tokens`` bounds what one task holds, not what is found.
     """
     needed = lambda constants: _texts_needed(constants, min_texts, min_tokens)
     texts = _texts(documents)
     lines = _lines(texts).filter(F.size("tokens") >= min_tokens)
-    leaves = lines.groupBy("leaf", F.size("tokens").alias("n_tokens")).count().filter(F.col("count") >= needed(F.col("n_tokens")))
-    leaves = stored(leaves.select("leaf"), "leaves")
-    busy = stored(rows_with_ids(lines, leaves, leaves.count(), "leaf"), "lines")
-
-    tokens = busy.select("text_key", "line", "leaf", F.size("tokens").alias("n_tokens"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.withColumn("token", _masked(F.col("token")))
-    tokens = tokens.select("text_key", "line", "leaf", "n_tokens", F.when(F.col("token") != "<*>", F.xxhash64("leaf", "place", "token")).alias("spot"))
-    constants = tokens.filter("spot is not null").groupBy("spot", "n_tokens").count().filter(F.col("count") >= needed(F.col("n_tokens")))
-    constants = stored(constants.select("spot", F.lit(1).alias("constant")), "constants")
-    # Broadcast, they leave the tokens of a line together, so that lines and not tokens are shuffled.
-    marked = rows_with_ids(tokens, constants, constants.count(), "spot", "left")
-    templates = marked.groupBy("text_key", "line", "leaf").agg(
-        F.bit_xor(F.when(F.col("constant") == 1, F.col("spot")).otherwise(0)).alias("template"),
-        F.avg(F.coalesce("constant", F.lit(0))).alias("share"), needed(F.count("constant")).alias("needed"),
-    )
-    templates = stored(templates.filter("share >= 0.5").drop("share"), "templates")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), F.max(F.size("tokens")).alias("n_tokens")).filter(F.col("n") >= needed(F.col("n_tokens")))
+    leaves = stored(leaves.select("leaf", (F.col("n") * F.col("n_tokens") > leaf_tokens).alias("large")), "leaves")
+    busy = stored(rows_with_ids(lines, leaves, leaves.count(), "leaf", "inner"), "lines")
+
+    spot = lambda token, place: F.when(_masked(token) != "<*>", F.xxhash64("leaf", place, token))
+    spots = busy.select("text_key", "line", "leaf", "large", needed(F.size("tokens")).cast("long").alias("least"), F.transform("tokens", spot).alias("spots"))
+    small = spots.filter("not large").drop("large").repartition("leaf").sortWithinPartitions("leaf")
+    small = small.mapInArrow(_leaf_templates, "text_key long, line int, leaf long, template long, constants long, n_tokens long")
+    templates = small.union(_large_leaf_templates(spots.filter("large")))
+    templates = templates.filter("2 * constants >= n_tokens").select("text_key", "line", "leaf", "template", needed(F.col("constants")).alias("needed"))
+    templates = stored(templates, "templates")
 
     template = ["leaf", "template"]
     places = templates.select(*template, "needed", "text_key").distinct()

@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faregrid.llm import document_order
@@ -16,7 +17,7 @@ from faregrid.llm.components import connected_components
 from faregrid.llm.conversation_digests import conversation_digests
 from faregrid.llm.decontamination import drop_contaminated, find_passages
 from faregrid.llm.document_order import with_next
-from faregrid.llm.line_templates import drop_recurring_lines
+from faregrid.llm.line_templates import _leaf_templates, drop_recurring_lines, recurring_lines
 from faregrid.llm.near_duplicates import drop_near_duplicates, near_duplicates, telling_shingles
 from faregrid.llm.page_text import extract_pages, main_text, minimum_cut
 from faregrid.llm.quality_ranking import score_documents, train
@@ -208,6 +209,25 @@ def test_versions_count_alike_at_every_number(spark):
     assert drop_recurring_lines(df.limit(0)).columns == df.columns
 
 
+def test_leaves_of_any_size_give_the_same_lines(spark):
+    rng = random.Random(14)
+    line = lambda n: " ".join(words(rng, n))
+    notices = [line(12) for _ in range(3)]
+    df = documents(spark, [f"{line(9)}\n{notices[i % 3]} {i}\nsee also {line(3)}\n{line(12)}" for i in range(90)] + [None, ""])
+    found = [sorted(map(tuple, recurring_lines(df, leaf_tokens=n).collect())) for n in (0, 500, 10**6)]
+    assert len(found[0]) == 90 and found[0] == found[1] == found[2]
+
+
+def test_lines_of_a_leaf_may_come_in_several_batches():
+    line = lambda key, leaf, *spots: {"text_key": key, "line": 0, "leaf": leaf, "least": 2, "spots": list(spots)}
+    lines = [line(1, 5, 50, 51), line(2, 5, 50, None), line(3, 7, 70, 71), line(4, 7, 70, 71), line(5, 9, 90, 91)]
+    expected = [(1, 50, 1), (2, 50, 1), (3, 70 ^ 71, 2), (4, 70 ^ 71, 2), (5, 0, 0)]
+    for size in (1, 2, 3, 5):
+        batches = pa.Table.from_pylist(lines).to_batches(max_chunksize=size)
+        rows = [r for b in _leaf_templates(iter(batches)) for r in b.to_pylist()]
+        assert [(r["text_key"], r["template"], r["constants"]) for r in rows] == expected
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(6)
     texts = [" ".join(["w"] * rng.randint(1, 80)) for _ in range(300)] + [None, ""]
