@@ -16,7 +16,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ SLICE_CHARS = 2_000_000
 #: Phrases and different words that a task holds; it starts anew after a slice that goes beyond.
 MAX_PHRASES = 300_000
 MAX_WORDS = 100_000
-#: Columns of a run, and rows that leave a task together.
-RUN = ["lang", "prefix", "phrase", "n"]
+#: Columns of the first pass and of a run, and rows of a run that leave a task together.
+TALLY = pa.schema([("key", pa.int64()), ("n", pa.int64())])
+RUN = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 RUN_ROWS = 20_000
 #: Parts that the phrases with the same first word are dealt into, as some words start very many.
 PARTS = 16
@@ -65,13 +67,20 @@ class Vocabulary(dict):
         return number
 
 
-def _slices(batches: Iterator[pd.DataFrame], vocabulary: Vocabulary, slice_chars: int) -> Iterator[tuple[str, np.ndarray]]:
-    """Language and word numbers of a few whole texts at a time; ``_END`` stands between pieces."""
+def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, slice_chars: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Language and word numbers of a few whole texts at a time; ``_END`` stands between pieces.
+
+    Only these few leave the Arrow batch, whose texts would take several times the memory as Python strings.
+    """
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            size = texts.str.len().cumsum() // slice_chars
-            for _, some in texts.groupby(size):
-                marked = "\n".join(some).encode().lower().translate(_MARKS).replace(b"\n", b" \n ")
+        langs, texts = batch.column("lang"), batch.column("text")
+        sizes = pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype("int64")
+        for lang in langs.unique().to_pylist():
+            rows = np.flatnonzero(pc.equal(langs, lang).to_numpy(zero_copy_only=False))
+            ends = np.flatnonzero(np.diff(sizes[rows].cumsum() // slice_chars)) + 1
+            for some in np.split(rows, ends):
+                marked = b"\n".join(t.as_buffer() for t in texts.take(pa.array(some)).cast(pa.binary()))
+                marked = marked.lower().translate(_MARKS).replace(b"\n", b" \n ")
                 numbers = np.fromiter(map(vocabulary.__getitem__, marked.split(b" ")), "int64")
                 yield lang, numbers[numbers != _NOTHING]
 
@@ -90,16 +99,16 @@ def _hashes(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> tuple[np.
 def _frequent_map(texts: DataFrame, min_count: int, max_words: int, slice_chars: int) -> np.ndarray:
     """A bitmap in which the hashes of all words and pairs with ``min_count`` occurrences are set."""
 
-    def tallies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary()
         for lang, numbers in _slices(batches, vocabulary, slice_chars):
             words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
             keys, n = np.unique(np.concatenate([words[is_word], pairs[is_pair]]), return_counts=True)
-            yield pd.DataFrame({"key": keys.view("int64"), "n": n})
+            yield pa.record_batch([pa.array(keys.view("int64")), pa.array(n)], schema=TALLY)
             if len(vocabulary) > max_words:
                 vocabulary.restart()
 
-    counted = texts.mapInPandas(tallies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    counted = texts.mapInArrow(tallies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     place = F.pmod("key", F.lit(MAP_BITS)) + 1
     buckets = counted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = np.zeros(MAP_BITS // 8, "uint8")
@@ -130,6 +139,11 @@ def _phrases(numbers: np.ndarray, word: np.ndarray, pair: np.ndarray, longest: i
         yield from zip(known, counts.tolist())
 
 
+def _run(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(RUN)
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, RUN)], schema=RUN)
+
+
 def phrase_counts(
     documents: DataFrame, min_count: int = 100, longest: int = 5,
     max_phrases: int = MAX_PHRASES, max_words: int = MAX_WORDS, slice_chars: int = SLICE_CHARS,
@@ -142,21 +156,21 @@ def phrase_counts(
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
     bits = documents.sparkSession.sparkContext.broadcast(_frequent_map(texts, min_count, max_words, slice_chars))
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most words are rare, so those in the tries have numbers of their own.
         vocabulary, known, totals = Vocabulary(), Vocabulary(), Counter()
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
 
-        def spilled(keep: int) -> Iterator[pd.DataFrame]:
+        def spilled(keep: int) -> Iterator[pa.RecordBatch]:
             rows: list[tuple] = []
             for lang, trie in tries.items():
                 for first, phrases in trie.spill(keep):
                     prefix = known.words[first].decode()
                     rows += sorted((lang, prefix, b" ".join([known.words[w] for w in p]).decode(), n) for p, n in phrases.items())
                     if len(rows) >= RUN_ROWS:
-                        yield pd.DataFrame(rows, columns=RUN)
+                        yield _run(rows)
                         rows.clear()
-            yield pd.DataFrame(rows, columns=RUN)
+            yield _run(rows)
 
         for lang, numbers in _slices(batches, vocabulary, slice_chars):
             words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
@@ -176,9 +190,9 @@ def phrase_counts(
             elif sum(map(len, tries.values())) > max_phrases:
                 yield from spilled(max_phrases // 2 // len(tries))
         yield from spilled(0)
-        yield pd.DataFrame([(lang, "", "", n) for lang, n in totals.items()], columns=RUN)
+        yield _run([(lang, "", "", n) for lang, n in totals.items()])
 
-    counted = texts.mapInPandas(runs, "lang string, prefix string, phrase string, n long")
+    counted = texts.mapInArrow(runs, "lang string, prefix string, phrase string, n long")
     keys = ["lang", "prefix", "part"]
     merged = counted.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS))).repartition(*keys)
     merged = merged.groupBy(*keys, "phrase").agg(F.sum("n").alias("n"))

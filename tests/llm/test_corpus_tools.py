@@ -5,14 +5,16 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 
 from faregrid.llm.byte_bpe import _encoding, PATTERN, decode_documents, encode_documents
 from faregrid.llm.manifest import fold, manifest, row_digest
-from faregrid.llm.phrase_mining import mine_phrases
+from faregrid.llm.phrase_mining import Vocabulary, _slices, mine_phrases
 from faregrid.llm.phrase_trie import PhraseTrie
 
 # Columns that clash with names the operators use inside.
@@ -117,6 +119,19 @@ def plain_phrases(rows, min_count, top):
     return sorted(out)
 
 
+def test_phrases_are_read_a_few_texts_at_a_time():
+    text = "some words of a text " * 2_500
+    batch = pa.record_batch({"lang": ["en", "fr"] * 100, "text": [text] * 200})
+    tracemalloc.start()
+    found = Counter()
+    for lang, numbers in _slices(iter([batch]), Vocabulary(), len(text)):
+        found[lang] += len(numbers)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["en"] == found["fr"] and found["en"] >= 100 * 12_500
+    assert peak < len(text) * 200 / 2
+
+
 @pytest.mark.parametrize("held", [1_000_000, 40])
 def test_phrases_match_brute_force(spark, held):
     rng = random.Random(2)
