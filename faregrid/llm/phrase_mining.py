@@ -81,7 +81,10 @@ def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, slice_cha
             for some in np.split(rows, ends):
                 marked = b"\n".join(t.as_buffer() for t in texts.take(pa.array(some)).cast(pa.binary()))
                 marked = marked.lower().translate(_MARKS).replace(b"\n", b" \n ")
-                numbers = np.fromiter(map(vocabulary.__getitem__, marked.split(b" ")), "int64")
+                # Most places repeat a word, so only different words become Python objects.
+                words = pc.split_pattern(pa.array([marked], pa.large_binary()), b" ").values.dictionary_encode()
+                different = words.dictionary.to_numpy(zero_copy_only=False)
+                numbers = np.fromiter(map(vocabulary.__getitem__, different), "int64")[words.indices.to_numpy()]
                 yield lang, numbers[numbers != _NOTHING]
 
 

@@ -132,6 +132,24 @@ def test_phrases_are_read_a_few_texts_at_a_time():
     assert peak < len(text) * 200 / 2
 
 
+def test_phrases_look_up_each_word_of_a_slice_once():
+    looked_up = []
+
+    class Noting(Vocabulary):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    vocabulary = Noting()
+    looked_up.clear()
+    batch = pa.record_batch({"lang": ["en"] * 3, "text": ["One two,  two\tone" * 50, "", "É one\r\n.two"]})
+    ((lang, numbers),) = _slices(iter([batch]), vocabulary, 10_000)
+    plain = "One two,  two\tone" * 50 + "\n\nÉ one\r\n.two"
+    expected = re.findall(r"\n|[^ \n]+", re.sub(r"[,.\r\n]", "\n", plain.replace("O", "o").replace("\t", " ")))
+    assert lang == "en" and [vocabulary.words[n].decode() for n in numbers] == expected
+    assert len(looked_up) == len(set(looked_up))
+
+
 @pytest.mark.parametrize("held", [1_000_000, 40])
 def test_phrases_match_brute_force(spark, held):
     rng = random.Random(2)
