@@ -127,7 +127,7 @@ class FullRefresh:
         self._written_all([(layer, name)])
 
     def _written_all(self, tables: list[tuple[str, str]]) -> None:
-        """Record written tables with their row counts read back (counted concurrently)."""
+        """Record written tables with their row counts."""
         counts: dict[tuple[str, str], int] = {}
 
         def count(layer: str, name: str) -> None:
@@ -139,7 +139,7 @@ class FullRefresh:
             self.on_table(f"{layer}.{name}")
 
     def _write(self, df: DataFrame, layer: str, name: str) -> None:
-        self.wh.write(df, layer, name)
+        self.wh.write(df, layer, name, count=True)
         self._written(layer, name)
 
     def _run_checks(self, layer: str, tables: dict[str, DataFrame | None]) -> list[tuple]:
@@ -156,7 +156,7 @@ class FullRefresh:
         self._written("raw", "taxi_trips")
         raw = self.wh.read("raw", "taxi_trips")
 
-        (exact_error,) = _together(lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips"))
+        (exact_error,) = _together(lambda: self.wh.write(clean_exact(raw), "silver", "stg_trips", count=True))
         if isinstance(exact_error, RefreshStopped):
             raise exact_error
         if exact_error is not None:  # a failed canonical build stops the run
@@ -165,7 +165,7 @@ class FullRefresh:
             self._skip_checks(["silver", "gold", "mart"])
             return r
         self._written("silver", "stg_trips")
-        (float_error,) = _together(lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark"))
+        (float_error,) = _together(lambda: self.wh.write(clean_float(raw), "silver", "stg_trips_spark", count=True))
         if isinstance(float_error, RefreshStopped):
             raise float_error
         if float_error is None:
@@ -180,10 +180,10 @@ class FullRefresh:
             silver_rows.extend(self._run_checks("silver", {"stg_trips": stg}))
 
         gold_writes = [
-            (lambda seed=seed, table=table: self.wh.write(self.seeds[seed], "gold", table))
+            (lambda seed=seed, table=table: self.wh.write(self.seeds[seed], "gold", table, count=True))
             for seed, table in SEED_TABLES.items()
         ]
-        errors = _together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips"), *gold_writes)
+        errors = _together(silver_checks, lambda: self.wh.write(fact_projection(stg), "gold", "fct_trips", count=True), *gold_writes)
         if errors[0] is not None:
             r.notes.append(f"silver checks did not run: {errors[0]!r}")
             self._skip_checks(["silver"])
@@ -206,7 +206,7 @@ class FullRefresh:
             return r
 
         built = build_marts(self.wh)
-        errors = _together(*[(lambda n=n, df=df: self.wh.write(df, "mart", n)) for n, df in built.items()])
+        errors = _together(*[(lambda n=n, df=df: self.wh.write(df, "mart", n, count=True)) for n, df in built.items()])
         self._raise_first(errors)
         self._written_all([("mart", name) for name in built])
         marts = {n: self.wh.read("mart", n) for n in ("mart_monthly_summary", "mart_payment_breakdown", "mart_top_zones")}
@@ -230,7 +230,7 @@ def raw_from_dataframe(raw: DataFrame) -> Callable[[Warehouse], None]:
     """Raw step that stores a DataFrame unchanged as ``raw.taxi_trips``."""
 
     def step(wh: Warehouse) -> None:
-        wh.write(raw, "raw", "taxi_trips")
+        wh.write(raw, "raw", "taxi_trips", count=True)
 
     return step
 

@@ -23,7 +23,7 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.session import compilable_methods
@@ -50,12 +50,13 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """``note`` can name what the version was made from."""
+    """``note`` can name what the version was made from; ``rows`` is None if they were not counted."""
 
     key: str
     dated: date
     parts: tuple[Part, ...]
     note: str | None = None
+    rows: int | None = None
 
 
 class Warehouse:
@@ -118,7 +119,7 @@ class Warehouse:
             found = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return Version(key, date.fromisoformat(found["dated"]), tuple(Part(**p) for p in found["parts"]), found["note"])
+        return Version(key, date.fromisoformat(found["dated"]), tuple(Part(**p) for p in found["parts"]), found["note"], found.get("rows"))
 
     def versions(self, layer: str, name: str) -> list[Version]:
         """All versions still listed, oldest first."""
@@ -135,11 +136,11 @@ class Warehouse:
         layer, name = self.layer_name(layer), name.strip()
         return self._written.get((layer, name)) or self._newest(layer, name)
 
-    def _publish(self, layer: str, name: str, parts: list[Part], dated: date | None, note: str | None) -> Version:
+    def _publish(self, layer: str, name: str, parts: list[Part], dated: date | None, note: str | None, rows: int | None = None) -> Version:
         """List ``parts`` as the current version of the table, also for later sessions."""
-        version = Version(f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}", dated or date.today(), tuple(parts), note)
+        version = Version(f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}", dated or date.today(), tuple(parts), note, rows)
         folder = self._lists(layer, name)
-        text = json.dumps({"dated": str(version.dated), "note": note, "parts": [asdict(p) for p in parts]})
+        text = json.dumps({"dated": str(version.dated), "note": note, "rows": rows, "parts": [asdict(p) for p in parts]})
         fs, unfinished = self._fs(f"{folder}/.{version.key}")
         stream = fs.create(unfinished)
         stream.write(bytearray(text.encode()))
@@ -172,11 +173,18 @@ class Warehouse:
             months.write.partitionBy(MONTH_KEY).parquet(path)
         return folder, [f for f in self.folder_names(path) if f.startswith(f"{MONTH_KEY}=")]
 
-    def write(self, df: DataFrame, layer: str, name: str, dated: date | None = None, note: str | None = None) -> str:
-        """Store ``df`` as ``layer.name``, replacing any earlier table of that name."""
+    def write(
+        self, df: DataFrame, layer: str, name: str, dated: date | None = None, note: str | None = None, count: bool = False
+    ) -> str:
+        """Store ``df`` as ``layer.name``, replacing any earlier table of that name.
+
+        With ``count``, rows are counted as they are written, so that
+        :meth:`row_count` need not read them.
+        """
         layer, name = self.layer_name(layer), name.strip()
-        folder, _ = self._store(df, layer, name)
-        self._publish(layer, name, [Part(folder)], dated, note)
+        counted = Observation() if count else None
+        folder, _ = self._store(df.observe(counted, F.count(F.lit(1)).alias("n")) if counted else df, layer, name)
+        self._publish(layer, name, [Part(folder)], dated, note, counted.get["n"] if counted else None)
         return f"{layer}.{name}"
 
     def _month_parts(self, df: DataFrame, layer: str, name: str, month: Column, batch: str | None = None) -> list[Part]:
@@ -246,7 +254,9 @@ class Warehouse:
         return self.spark.read.parquet(*self._paths(layer, parts))
 
     def row_count(self, layer: str, name: str) -> int:
-        return self.read(layer, name).count()
+        """Rows of the table, which is read only if they were not counted when it was written."""
+        version = self.current(layer, name)
+        return self.read(layer, name).count() if version is None or version.rows is None else version.rows
 
     # Expiry -----------------------------------------------------------------
 

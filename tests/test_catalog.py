@@ -22,6 +22,21 @@ def test_reader_keeps_rows_of_replaced_table(spark, tmp_path):
     assert spark.table("v1.t").count() == 5
 
 
+def test_written_tables_are_counted_without_a_read(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path))
+    frames = {
+        "some": spark.range(7), "none": spark.range(7).filter("false"), "nulls": spark.createDataFrame([(None,), (None,)], "a int"),
+        "twice": spark.range(2).union(spark.range(2)), "top": spark.range(9).orderBy("id").limit(5),
+    }
+    for name, df in frames.items():
+        wh.write(df, "v7", name, count=True)
+    wh.add_batch(spark.range(3), "v7", "some", "1")
+    assert wh.row_count("v7", "some") == 10  # a batch leaves the whole table uncounted
+    monkeypatch.setattr(Warehouse, "read", None)
+    for run in (wh, Warehouse(spark, str(tmp_path))):
+        assert [run.row_count("v7", t) for t in ("none", "nulls", "twice", "top")] == [0, 2, 4, 5]
+
+
 def test_failed_write_leaves_table_whole(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     wh.write(spark.range(3), "v2", "t")
