@@ -1,19 +1,20 @@
 """Collocations: phrases whose words occur together far more often than apart.
 
-A phrase can only be frequent if its words and word pairs are.  So a first pass
-over the texts sums hashed counts of words and pairs, and marks the frequent
-ones in a bitmap of fixed size.  A second pass counts the phrases that the
-bitmap lets through, in a trie with hash containers; when it is full, whole
-subtrees leave as sorted runs.  Spark merges the runs by their first word, and
-phrases are then compared by joins.  A hash that two phrases share, or a
-crowded bitmap, only lets more phrases into the second count, which is exact.
+A phrase can only be frequent if its words, word pairs and triples are.  So a
+first pass over the texts sums hashed counts of words and pairs, and marks the
+frequent ones in a bitmap of fixed size.  A second pass does so for triples of
+frequent pairs.  A third pass counts the phrases that the bitmap lets through,
+in a trie with hash containers; when it is full, whole subtrees leave as sorted
+runs.  Spark merges the runs by their first word, and phrases are then compared
+by joins.  A hash that two phrases share, or a crowded bitmap, only lets more
+phrases into the last count, which is exact.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from faregrid.llm.frames import stored
 from faregrid.llm.phrase_trie import PhraseTrie
 
-#: Bits of the map of frequent words and pairs (16 MB), which is broadcast.
+#: Bits of the map of frequent words, pairs and triples (16 MB), which is broadcast.
 MAP_BITS = 1 << 27
 #: Bits in each binary that Spark's bitmap functions build.
 BUCKET_BITS = 32_768
@@ -33,7 +34,7 @@ SLICE_CHARS = 2_000_000
 #: Phrases and different words that a task holds; it starts anew after a slice that goes beyond.
 MAX_PHRASES = 300_000
 MAX_WORDS = 100_000
-#: Columns of the first pass and of a run, and rows of a run that leave a task together.
+#: Columns of hashed counts and of a run, and rows of a run that leave a task together.
 TALLY = pa.schema([("key", pa.int64()), ("n", pa.int64())])
 RUN = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 RUN_ROWS = 20_000
@@ -88,26 +89,49 @@ def _slices(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, slice_cha
                 yield lang, numbers[numbers != _NOTHING]
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of their two parts."""
+    # Odd factors keep the order of the parts, and phrases apart from words.
+    both = left * np.uint64(0x9E3779B97F4A7C15) + right * np.uint64(0xC2B2AE3D27D4EB4F)
+    return both ^ (both >> np.uint64(32))
+
+
 def _hashes(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words and of the pairs that start at each place, and whether there is such a word and pair."""
     import xxhash
 
     own = np.array(vocabulary.hashes, "uint64")[numbers] + np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
     word = numbers != _END
-    # Odd factors keep the order of a pair, and pairs apart from words.
-    pairs = own[:-1] * np.uint64(0x9E3779B97F4A7C15) + own[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
-    return own, pairs ^ (pairs >> np.uint64(32)), word, word[:-1] & word[1:]
+    return own, _joined(own[:-1], own[1:]), word, word[:-1] & word[1:]
+
+
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes % np.uint64(MAP_BITS)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype("uint8") & 1 == 1
+
+
+def _marked(lang: str, numbers: np.ndarray, vocabulary: Vocabulary, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """At which places frequent words and pairs start, and triples of such pairs, with the triples' hashes."""
+    words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
+    is_word &= _is_set(bits, words)
+    is_pair &= _is_set(bits, pairs) & is_word[:-1] & is_word[1:]
+    return is_word, is_pair, is_pair[:-1] & is_pair[1:], _joined(pairs[:-1], words[2:])
+
 
+def _tally(hashes: np.ndarray) -> pa.RecordBatch:
+    keys, n = np.unique(hashes, return_counts=True)
+    return pa.record_batch([pa.array(keys.view("int64")), pa.array(n)], schema=TALLY)
 
-def _frequent_map(texts: DataFrame, min_count: int, max_words: int, slice_chars: int) -> np.ndarray:
-    """A bitmap in which the hashes of all words and pairs with ``min_count`` occurrences are set."""
+
+def _frequent_map(
+    texts: DataFrame, min_count: int, tally: Callable[[str, np.ndarray, Vocabulary], pa.RecordBatch], max_words: int, slice_chars: int
+) -> np.ndarray:
+    """A bitmap in which the hashes that ``tally`` counts ``min_count`` times over all slices are set."""
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary()
         for lang, numbers in _slices(batches, vocabulary, slice_chars):
-            words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
-            keys, n = np.unique(np.concatenate([words[is_word], pairs[is_pair]]), return_counts=True)
-            yield pa.record_batch([pa.array(keys.view("int64")), pa.array(n)], schema=TALLY)
+            yield tally(lang, numbers, vocabulary)
             if len(vocabulary) > max_words:
                 vocabulary.restart()
 
@@ -121,21 +145,16 @@ def _frequent_map(texts: DataFrame, min_count: int, max_words: int, slice_chars:
     return found
 
 
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes % np.uint64(MAP_BITS)
-    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype("uint8") & 1 == 1
-
-
-def _phrases(numbers: np.ndarray, word: np.ndarray, pair: np.ndarray, longest: int) -> Iterator[tuple[tuple[int, ...], int]]:
-    """Counts of the phrases of up to ``longest`` words of which all words and pairs are marked frequent."""
+def _phrases(numbers: np.ndarray, word: np.ndarray, pair: np.ndarray, triple: np.ndarray, longest: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """Counts of the phrases of up to ``longest`` words of which all words, pairs and triples are marked frequent."""
     places = np.flatnonzero(word)
     found, which, counts = np.unique(numbers[places], return_inverse=True, return_counts=True)
     known = [(int(w),) for w in found]
     yield from zip(known, counts.tolist())
     for length in range(2, longest + 1):
-        # Longer phrases extend shorter ones by the pair at their end.
-        ends = places + length - 2
-        longer = (ends < len(pair)) & pair[np.minimum(ends, len(pair) - 1)] if len(pair) else np.zeros(len(ends), bool)
+        # Longer phrases extend shorter ones by the pair or triple at their end.
+        marked, ends = (pair, places) if length == 2 else (triple, places + length - 3)
+        longer = (ends < len(marked)) & marked[np.minimum(ends, len(marked) - 1)] if len(marked) else np.zeros(len(ends), bool)
         places, which = places[longer], which[longer]
         keys, which, counts = np.unique(which << 32 | numbers[places + length - 1], return_inverse=True, return_counts=True)
         known = [(*known[k >> 32], k & 0xFFFFFFFF) for k in keys.tolist()]
@@ -157,7 +176,20 @@ def phrase_counts(
     The last three arguments bound what a task holds, not what is counted.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").filter("text is not null")
-    bits = documents.sparkSession.sparkContext.broadcast(_frequent_map(texts, min_count, max_words, slice_chars))
+    share = documents.sparkSession.sparkContext.broadcast
+
+    def words_and_pairs(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
+        words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
+        return _tally(np.concatenate([words[is_word], pairs[is_pair]]))
+
+    def triples(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> pa.RecordBatch:
+        _, _, is_triple, hashes = _marked(lang, numbers, vocabulary, short.value)
+        return _tally(hashes[is_triple])
+
+    frequent = _frequent_map(texts, min_count, words_and_pairs, max_words, slice_chars)
+    short = bits = share(frequent)
+    if longest > 2:
+        bits = share(frequent | _frequent_map(texts, min_count, triples, max_words, slice_chars))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Most words are rare, so those in the tries have numbers of their own.
@@ -176,14 +208,13 @@ def phrase_counts(
             yield _run(rows)
 
         for lang, numbers in _slices(batches, vocabulary, slice_chars):
-            words, pairs, is_word, is_pair = _hashes(lang, numbers, vocabulary)
-            totals[lang] += int(is_word.sum())
-            is_word &= _is_set(bits.value, words)
-            is_pair &= _is_set(bits.value, pairs) & is_word[:-1] & is_word[1:]
+            totals[lang] += int((numbers != _END).sum())
+            is_word, is_pair, is_triple, hashes = _marked(lang, numbers, vocabulary, bits.value)
+            is_triple &= _is_set(bits.value, hashes)
             found, which = np.unique(numbers[is_word], return_inverse=True)
             numbers[is_word] = np.array([known[vocabulary.words[w]] for w in found], "int64")[which]
             trie = tries[lang]
-            for phrase, n in _phrases(numbers, is_word, is_pair, longest):
+            for phrase, n in _phrases(numbers, is_word, is_pair, is_triple, longest):
                 trie.add(phrase, n)
             if len(vocabulary) > max_words:
                 vocabulary.restart()

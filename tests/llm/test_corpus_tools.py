@@ -9,12 +9,13 @@ import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from faregrid.llm.byte_bpe import _encoding, PATTERN, decode_documents, encode_documents
 from faregrid.llm.manifest import fold, manifest, row_digest
-from faregrid.llm.phrase_mining import Vocabulary, _slices, mine_phrases
+from faregrid.llm.phrase_mining import Vocabulary, _phrases, _slices, mine_phrases
 from faregrid.llm.phrase_trie import PhraseTrie
 
 # Columns that clash with names the operators use inside.
@@ -150,6 +151,14 @@ def test_phrases_look_up_each_word_of_a_slice_once():
     assert len(looked_up) == len(set(looked_up))
 
 
+def test_phrases_with_a_rare_triple_are_not_counted():
+    numbers = np.array([2, 3, 4, 5, 2, 3, 4, 5, 6])
+    frequent = np.array([True, False, False, False, True, True, False])  # 2 3 4, and once 3 4 5
+    found = dict(_phrases(numbers, np.full(9, True), np.full(8, True), frequent, 5))
+    assert {p: n for p, n in found.items() if len(p) > 2} == {(2, 3, 4): 2, (3, 4, 5): 1, (2, 3, 4, 5): 1}
+    assert found[3, 4] == found[3,] == 2 and found[5, 6] == 1
+
+
 @pytest.mark.parametrize("held", [1_000_000, 40])
 def test_phrases_match_brute_force(spark, held):
     rng = random.Random(2)
